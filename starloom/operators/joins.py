@@ -1,0 +1,31 @@
+"""Joins against a derived lookup table, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped to every task.  Above it the
+# join is a shuffle join, where adaptive execution splits skewed partitions.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf
+    return int(conf.get("starloom.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
+
+
+def sized_lookup(small: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Persist ``small``; mark it for broadcast when its row count is within the limit."""
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    limit = max_rows if max_rows is not None else broadcast_limit(small)
+    if small.count() <= limit:
+        return F.broadcast(small)
+    return small
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int | None = None) -> DataFrame:
+    """``big`` joined with a lookup table whose size is checked before broadcasting."""
+    return big.join(sized_lookup(small, max_rows), on, how)
