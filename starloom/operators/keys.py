@@ -99,21 +99,21 @@ def assign_keys(lines: DataFrame, seq_col: str, specs: list[KeySpec],
     start = F.create_map(*[x for d, v in start_rows.items() for x in (F.lit(d), F.lit(v))])
     ranked = ranked.withColumn("id", F.col("ev_no") + start[F.col("dimension")])
 
+    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     new_keys = (ranked.where(F.col("nk").isNotNull())
-                .select("dimension", F.col("nk").alias("natural_key"), "id")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    tops = {r["dimension"]: r["top"] for r in
-            ranked.groupBy("dimension").agg(F.max("id").alias("top")).collect()}
+                .select("dimension", F.col("nk").alias("natural_key"), "id"))
+    stats = {r["dimension"]: r for r in ranked.groupBy("dimension").agg(
+        F.max("id").alias("top"), F.count("nk").alias("keys")).collect()}
     counters_out = spark.createDataFrame(
-        [(d, int(tops.get(d) or v)) for d, v in start_rows.items()],
+        [(d, int(stats[d]["top"]) if d in stats else v) for d, v in start_rows.items()],
         "dimension string, counter long")
 
+    sizes = {d: int(r["keys"]) for d, r in stats.items()}
     maps = new_keys
     if registry is not None:
         maps = maps.unionByName(registry.select("dimension", "natural_key", F.col("id").cast("long")))
-    maps = maps.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {r["dimension"]: r["n"] for r in maps.groupBy("dimension").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
+        for r in registry.groupBy("dimension").count().collect():
+            sizes[r["dimension"]] = sizes.get(r["dimension"], 0) + int(r["count"])
     limit = broadcast_limit(lines)
 
     out = keyed

@@ -21,7 +21,7 @@ from ..model import DIMENSIONS, Dimension
 from ..operators.ordering import global_rank
 from ..sinks.tables import write_table
 from ..sources.lines import matching_lines
-from ..workspace import new_folder
+from ..workspace import materialize, new_folder
 from .ingest import line_keys, load_lines
 
 STAR_TABLES = ["dim_customer", "dim_seller", "dim_supplier", "dim_product", "dim_store",
@@ -96,7 +96,7 @@ def build_star(spark: SparkSession, folder: str, target: str | None = None) -> S
     raw = load_lines(spark, folder)
     keys = line_keys(raw)
     facts = keys.lines.drop(*[c for c in keys.lines.columns if c.startswith("nk_")])
-    wide = matching_lines(raw).join(facts, ["src_file", "row_no"])
+    wide = materialize(matching_lines(raw).join(facts, ["src_file", "row_no"]), "lines")
     kept = wide.where(F.col("status") == "kept")
 
     for dim in DIMENSIONS:

@@ -20,7 +20,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +61,7 @@ class UpsertTable:
         return out.select(self.key, *cols, *([self.stamp] if self.stamp else []))
 
     def exists(self, spark: SparkSession) -> bool:
-        return _exists(spark, self.path)
+        return path_exists(spark, self.path)
 
     def read_history(self, spark: SparkSession) -> DataFrame:
         return spark.read.option("basePath", self.path).parquet(self.path).drop("load", "batch")
