@@ -171,6 +171,13 @@ def created_at_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def loaded_summary_from_source(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """Load a topic into fresh dimension tables and return the audit counts."""
+    target = new_folder(spark, "dims")
+    run_load(spark, source, target, f"{target}/_checkpoint")
+    return _table_summary(read_dimensions(spark, target), "count", False)
+
+
 def stream_restart_resume(spark: SparkSession, folder: str, stops: int = 2) -> DataFrame:
     """Load with interruptions: crash after a batch, restart from the checkpoint, repeat.
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import cast_iso_date_or_fail, is_valid_iso_date
 from ..functions.messages import decode_messages, message_validity
 from ..functions.numbers import to_decimal
-from ..plans.topic import record_where
+from ..model import CUSTOMER
+from ..operators.sequence import with_previous, with_prior_max
+from ..plans.topic import ARRIVAL, dimension_rows, record_where
 from ..sinks.tables import UpsertTable, path_exists
 from ..sources.topic import folder_source, topic_stream
 from ..workspace import new_folder
@@ -188,3 +190,95 @@ def stream_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("revenue").cast("double").alias("revenue"))
 
+
+
+def _run_batches(spark: SparkSession, folder: str, name: str, handle) -> str:
+    """Run ``handle(batch, batch_id, target)`` for every micro-batch of the topic stream."""
+    target = new_folder(spark, name)
+    stream = topic_stream(spark, folder_source(folder))
+    q = (stream.writeStream.foreachBatch(lambda df, bid: handle(df, bid, target))
+         .option("checkpointLocation", f"{target}/_checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return target
+
+
+def _earlier_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    if not path_exists(spark, root):
+        return None
+    return spark.read.parquet(root).where(F.col("batch") < batch_id).drop("batch")
+
+
+def _late_batch(df: DataFrame, batch_id: int, target: str) -> None:
+    spark = df.sparkSession
+    rows = df.select("partition", "offset", "timestamp")
+    within = with_prior_max(rows, "partition", ["offset"], "timestamp", "_within")
+    state = _earlier_state(spark, f"{target}/state", batch_id)
+    if state is not None:
+        carried = state.groupBy("partition").agg(F.max("max_ts").alias("_carried"))
+        within = within.join(F.broadcast(carried), "partition", "left")
+    else:
+        within = within.withColumn("_carried", F.lit(None).cast("timestamp"))
+    prior = F.greatest("_within", "_carried")
+    late = within.where(F.col("timestamp") < prior).select(
+        "partition", "offset",
+        (F.unix_micros(prior) - F.unix_micros("timestamp")).alias("lateness_us"))
+    late.write.mode("overwrite").parquet(f"{target}/out/batch={batch_id}")
+    rows.groupBy("partition").agg(F.max("timestamp").alias("max_ts")).write.mode(
+        "overwrite").parquet(f"{target}/state/batch={batch_id}")
+
+
+def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records older than a record seen earlier in the same partition, with their lateness.
+
+    Within a micro-batch the running maximum per partition is computed by
+    :func:`starloom.operators.sequence.with_prior_max`; earlier batches
+    contribute their per-partition maximum, kept as a small state table.
+    """
+    target = _run_batches(spark, folder, "late", _late_batch)
+    if not path_exists(spark, f"{target}/out"):
+        return spark.createDataFrame([], "partition int, offset long, lateness_us long")
+    return spark.read.parquet(f"{target}/out").drop("batch")
+
+
+CUSTOMER_ATTRS = [a for a, _ in CUSTOMER.attributes]
+
+
+def _change_batch(df: DataFrame, batch_id: int, target: str) -> None:
+    spark = df.sparkSession
+    m = dimension_rows(decode_messages(df), CUSTOMER).drop("created_at")
+    prev = with_previous(m, "customer_id", ARRIVAL, CUSTOMER_ATTRS)
+    state = UpsertTable(f"{target}/state", "customer_id", CUSTOMER_ATTRS, ARRIVAL, stamp=None)
+    history = _earlier_state(spark, f"{target}/state", batch_id)
+    if history is not None:
+        last = state.reduce(history.drop("load")).select(
+            "customer_id", *[F.col(a).alias(f"_st_{a}") for a in CUSTOMER_ATTRS],
+            F.lit(True).alias("_in_state"))
+        prev = prev.join(last, "customer_id", "left")
+    else:
+        prev = prev.select("*", *[F.lit(None).alias(f"_st_{a}") for a in CUSTOMER_ATTRS],
+                           F.lit(None).cast("boolean").alias("_in_state"))
+    known = F.col("_has_prev") | F.coalesce("_in_state", F.lit(False))
+    differs = F.lit(False)
+    for a in CUSTOMER_ATTRS:
+        before = F.when(F.col("_has_prev"), F.col(f"prev_{a}")).otherwise(F.col(f"_st_{a}"))
+        differs = differs | ~F.col(a).eqNullSafe(before)
+    kind = F.when(~known, "insert").when(differs, "update").otherwise("unchanged")
+    prev.select("partition", "offset", "customer_id", kind.alias("change_kind")).write.mode(
+        "overwrite").parquet(f"{target}/out/batch={batch_id}")
+    state.reduce(m).write.mode("overwrite").parquet(f"{target}/state/batch={batch_id}")
+
+
+def stream_customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """For each applied customer message: insert, update or unchanged.
+
+    Within a micro-batch each message is compared with the previous message of
+    its id in arrival order (:func:`starloom.operators.sequence.with_previous`);
+    the first message of an id in a batch is compared with the row left by
+    earlier batches.  Exact when batches do not interleave in arrival time.
+    """
+    target = _run_batches(spark, folder, "changes", _change_batch)
+    if not path_exists(spark, f"{target}/out"):
+        return spark.createDataFrame(
+            [], "partition int, offset long, customer_id long, change_kind string")
+    return spark.read.parquet(f"{target}/out").drop("batch")
