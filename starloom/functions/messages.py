@@ -60,8 +60,12 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
     partition, offset, timestamp).  Invalid messages are dropped; use
     :func:`with_validity` to count them.
     """
+    return decode_flagged(with_validity(records), keep)
+
+
+def decode_flagged(flagged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`decode_messages` over records already flagged by :func:`with_validity`."""
     keep = keep if keep is not None else ["key", "topic", "partition", "offset", "timestamp"]
-    flagged = with_validity(records)
     valid = flagged.where(F.col("_valid"))
     typed = [_typed(F.col("_msg")[n], t).alias(n) for n, t in MESSAGE_FIELDS + EXTRA_FIELDS]
     return valid.select(*keep, *typed)

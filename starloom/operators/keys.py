@@ -89,7 +89,9 @@ def assign_keys(lines: DataFrame, seq_col: str, specs: list[KeySpec],
     firsts = candidates.groupBy("dimension", "nk").agg(F.min("seq").alias("ev_seq"))
     blanks = long.where(F.col("blank")).select(
         "dimension", F.lit(None).cast("string").alias("nk"), F.col("seq").alias("ev_seq"))
-    ranked = global_rank(firsts.unionByName(blanks), ["ev_seq"], "ev_no", group_col="dimension")
+    events = {}
+    ranked = global_rank(firsts.unionByName(blanks), ["ev_seq"], "ev_no", group_col="dimension",
+                         totals=events)
 
     start_rows = {s.dimension: 0 for s in specs}
     if counters is not None:
@@ -99,16 +101,15 @@ def assign_keys(lines: DataFrame, seq_col: str, specs: list[KeySpec],
     start = F.create_map(*[x for d, v in start_rows.items() for x in (F.lit(d), F.lit(v))])
     ranked = ranked.withColumn("id", F.col("ev_no") + start[F.col("dimension")])
 
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     new_keys = (ranked.where(F.col("nk").isNotNull())
                 .select("dimension", F.col("nk").alias("natural_key"), "id"))
-    stats = {r["dimension"]: r for r in ranked.groupBy("dimension").agg(
-        F.max("id").alias("top"), F.count("nk").alias("keys")).collect()}
+    # The d-th dimension's events are numbered 1..events[d], so its counter
+    # ends at start + events[d]; the event count also bounds its key map.
     counters_out = spark.createDataFrame(
-        [(d, int(stats[d]["top"]) if d in stats else v) for d, v in start_rows.items()],
+        [(d, v + int(events.get(d, 0))) for d, v in start_rows.items()],
         "dimension string, counter long")
 
-    sizes = {d: int(r["keys"]) for d, r in stats.items()}
+    sizes = {d: int(n) for d, n in events.items()}
     maps = new_keys
     if registry is not None:
         maps = maps.unionByName(registry.select("dimension", "natural_key", F.col("id").cast("long")))

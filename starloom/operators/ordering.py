@@ -16,10 +16,23 @@ from __future__ import annotations
 from itertools import chain
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33
+# Inputs whose estimated size is below this many bytes are ranked in one task:
+# a plain window is then cheaper than sampling, shuffling and counting.
+DEFAULT_SINGLE_TASK_BYTES = 16 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``, the statistic Spark itself uses to plan broadcasts."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _single_task_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf
+    return int(conf.get("starloom.rank.singleTaskBytes", str(DEFAULT_SINGLE_TASK_BYTES)))
 
 
 def _partitions(df: DataFrame) -> int:
@@ -29,15 +42,19 @@ def _partitions(df: DataFrame) -> int:
 
 def global_rank(df: DataFrame, order_cols: list[str], out_col: str,
                 group_col: str | None = None,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None,
+                totals: dict | None = None) -> DataFrame:
     """Add ``out_col``: the 1-based rank of each row by ``order_cols``.
 
     The order columns must identify a row uniquely (ties would be ranked in an
     arbitrary, though repeatable, order).  With ``group_col`` (a string column
     with a handful of values, such as a dimension name) the rank restarts at 1
-    within each group.
+    within each group.  When ``totals`` is given, it receives the row count of
+    each group (key '' without ``group_col``), found by the same counting job.
     """
     keys = ([group_col] if group_col else []) + list(order_cols)
+    if partitions is None and estimated_bytes(df) <= _single_task_limit(df):
+        return _small_rank(df, order_cols, out_col, group_col, totals)
     n = partitions or _partitions(df)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = (ranged
@@ -58,9 +75,26 @@ def global_rank(df: DataFrame, order_cols: list[str], out_col: str,
         slot = f"{row['_rk_part']}/{row['_rk_group']}"
         offsets[slot] = before.get(row["_rk_group"], 0) - row["first"]
         before[row["_rk_group"]] = before.get(row["_rk_group"], 0) + row["n"]
+    if totals is not None:
+        totals.update(before)
     if not offsets:
         return tagged.drop("_rk_part", "_rk_local").withColumn(out_col, F.lit(None).cast("long"))
     table = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in offsets.items()))
     slot_col = F.concat_ws("/", F.col("_rk_part").cast("string"), group)
     return (tagged.withColumn(out_col, (F.col("_rk_local") + table[slot_col] + 1).cast("long"))
             .drop("_rk_part", "_rk_local"))
+
+
+def _small_rank(df: DataFrame, order_cols: list[str], out_col: str, group_col: str | None,
+                totals: dict | None) -> DataFrame:
+    """Rank a small input with a window; its size was checked by the caller."""
+    w = Window.orderBy(*order_cols)
+    if group_col:
+        w = Window.partitionBy(group_col).orderBy(*order_cols)
+    ranked = df.withColumn(out_col, F.row_number().over(w).cast("long")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    if totals is not None:
+        group = F.col(group_col) if group_col else F.lit("")
+        for r in ranked.groupBy(group.alias("g")).agg(F.count(F.lit(1)).alias("n")).collect():
+            totals[r["g"]] = int(r["n"])
+    return ranked

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import decode_messages, with_validity
+from ..functions.messages import decode_flagged, with_validity
 from ..model import DIMENSIONS, Dimension
 from ..plans.topic import ARRIVAL, constraint_violations, dimension_rows
 from ..sinks.tables import UpsertTable
@@ -67,12 +67,13 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
     """Decode one micro-batch and upsert it into the five dimension tables."""
     spark = batch.sparkSession
     records = with_validity(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_flagged(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = records.agg(F.count(F.lit(1)).alias("records"),
                              F.sum((~F.col("_valid")).cast("long")).alias("skipped"))
         counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{target}/_load_counts/load={load_id}/batch={batch_id:012d}")
-        decoded = decode_messages(records.drop("_valid", "_msg"))
+        records.unpersist()
         violations = constraint_violations(decoded)
         if settings.on_violation == "fail":
             first = violations.limit(1).collect()
@@ -88,6 +89,7 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
                 dimension_rows(decoded, dim, stamp), load_id, batch_id)
     finally:
         records.unpersist()
+        decoded.unpersist()
     if settings.stop_after_batches is not None and batch_id + 1 >= settings.stop_after_batches:
         raise StopAfterBatches(f"stopped after batch {batch_id}")
 
