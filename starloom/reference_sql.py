@@ -1,18 +1,16 @@
 """Reference SQL for DuckDB that states what several queries return.
 
-Each ``starloom/sql/<name>.sql`` file computes the result of the query of the
-same name over the Parquet tables registered as views under their table
-names.  Tests run both and compare; the SQL is a second, independent
-statement of the rules, not part of any job.
+The statements live beside the jobs they describe (for example
+:mod:`starloom.plans.line_rules_sql`); each reads the raw Parquet tables
+registered as views under their table names.  Tests run both and compare;
+the SQL is a second, independent statement of the rules, not part of any job.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "sql"
-
 
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL text, for every query that has one."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    from .plans.line_rules_sql import SQL_BY_QUERY
+    from .streaming.topic_sql import SQL_BY_QUERY as TOPIC_SQL
+    return {**SQL_BY_QUERY, **TOPIC_SQL}
