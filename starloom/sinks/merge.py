@@ -23,4 +23,5 @@ def merge_into(stored: DataFrame, staged: DataFrame, key: str, attributes: list[
     hit = F.col("_staged").isNotNull()
     cols = [F.when(hit, F.col(f"_new_{a}")).otherwise(F.col(f"_old_{a}")).alias(a)
             for a in attributes]
-    return j.select(key, *cols, F.coalesce("_old_stamp", "_new_stamp").alias(stamp))
+    first = F.coalesce(F.col("_old_stamp").cast("timestamp"), F.col("_new_stamp").cast("timestamp"))
+    return j.select(key, *cols, first.alias(stamp))
