@@ -13,8 +13,11 @@ from ..functions.dates import cast_iso_date_or_fail
 from ..functions.messages import decode_messages, with_validity
 from ..functions.numbers import decimal_violates, to_decimal
 from ..functions.text import norm
-from ..model import (DEFAULT_TEXT_LIMIT, DIMENSIONS, MAX_SERIAL_KEY, MESSAGE_FIELD_NAMES,
-                     PRODUCT_DECIMALS, Dimension)
+from ..model import (CUSTOMER, DEFAULT_TEXT_LIMIT, DIMENSIONS, MAX_SERIAL_KEY,
+                     MESSAGE_FIELD_NAMES, PRODUCT_DECIMALS, Dimension)
+from ..operators.sketches import misra_gries_top
+from ..sinks.merge import merge_into
+from ..workspace import materialize
 from ..sources.lines import read_table
 from ..sources.topic import read_topic_table
 
@@ -153,12 +156,17 @@ def column_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jdbc_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored customer dimension after upserting the latest customers from the topic."""
-    from ..model import CUSTOMER
-    from ..sinks.merge import merge_into
+    """The stored customer dimension after upserting the latest customers from the topic.
+
+    The incoming rows are staged (written once to the shared folder), then
+    merged into the stored rows in one set-based statement
+    (:func:`starloom.sinks.merge.merge_into`); against a database the same
+    staging and merge run through :func:`starloom.sinks.jdbc.upsert_jdbc`.
+    """
     prior = read_table(spark, folder, "customer_dim_prior")
     incoming = latest_dimension_with_first_seen(load_messages(spark, folder), CUSTOMER)
-    return merge_into(prior, incoming, CUSTOMER.id_column, [a for a, _ in CUSTOMER.attributes])
+    staged = materialize(incoming, "staging")
+    return merge_into(prior, staged, CUSTOMER.id_column, [a for a, _ in CUSTOMER.attributes])
 
 
 def latest_dimension_with_first_seen(decoded: DataFrame, dim: Dimension) -> DataFrame:
@@ -181,7 +189,6 @@ def heavy_hitter_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     0.01 N survives with an estimate above 0.009 N.  Keys whose estimate is
     below 0.0075 N are dropped, so no key below 0.005 N is reported.
     """
-    from ..operators.sketches import misra_gries_top
     records = read_topic_table(spark, folder)
     keys = records.select(norm(F.col("key").cast("string")).alias("k"))
     return misra_gries_top(keys, "k", capacity=1000, min_share=0.0075).select(

@@ -129,3 +129,24 @@ def test_encode_then_decode_keeps_fields(spark):
     back = decode_messages(enc).first()
     assert back.customer_id == 1 and back.customer_age == 7
     assert back.customer_email == "xé\"q" and back.product_price == 2.5
+
+
+def test_merge_statements():
+    from starloom.sinks.jdbc import merge_statement
+    pg = merge_statement("star.dim_customer", "stage", "customer_id", ["first_name", "age"])
+    assert pg == ("INSERT INTO star.dim_customer (customer_id, first_name, age) "
+                  "SELECT customer_id, first_name, age FROM stage ON CONFLICT (customer_id) "
+                  "DO UPDATE SET first_name = EXCLUDED.first_name, age = EXCLUDED.age")
+    ansi = merge_statement("dim", "stage", "id", ["a"], dialect="ansi")
+    assert "WHEN MATCHED THEN UPDATE SET a = s.a" in ansi
+    assert "created_at" not in pg and "created_at" not in ansi
+
+
+def test_merge_into_keeps_stamps_and_replaces_nulls(spark):
+    import datetime as _dt
+    from starloom.sinks.merge import merge_into
+    t0, t1 = _dt.datetime(2024, 1, 1), _dt.datetime(2024, 6, 1)
+    stored = spark.createDataFrame([(1, "FR", t0), (2, "DE", t0)], "id long, country string, created_at timestamp")
+    staged = spark.createDataFrame([(1, None, t1), (3, "IT", t1)], "id long, country string, created_at timestamp")
+    out = {r.id: (r.country, r.created_at) for r in merge_into(stored, staged, "id", ["country"]).collect()}
+    assert out == {1: (None, t0), 2: ("DE", t0), 3: ("IT", t1)}
