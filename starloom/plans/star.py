@@ -62,6 +62,39 @@ def dimension_from_lines(kept: DataFrame, dim: Dimension) -> DataFrame:
     return latest_rows(kept.where(F.col(dim.id_column).isNotNull()), dim.id_column, "seq", values)
 
 
+def write_entity_dimensions(kept: DataFrame, path: str) -> None:
+    """Write the five entity dimensions in one job, partitioned by table name.
+
+    The rows of all five are aligned to one wide schema (the union of their
+    columns, which agree in type), reduced to the last kept line per
+    (table, id) in one aggregation, and written under ``table=<name>``.
+    """
+    parts = []
+    for dim in DIMENSIONS:
+        values = [_attribute(dim, stored, field).alias(stored) for stored, field in dim.attributes]
+        parts.append(kept.where(F.col(dim.id_column).isNotNull()).select(
+            F.lit(dim.table).alias("table"), F.col(dim.id_column).alias("key"), "seq", *values))
+    types: dict[str, object] = {}
+    for part in parts:
+        for f in part.schema.fields:
+            types.setdefault(f.name, f.dataType)
+    names = list(types)
+    wide = None
+    for part in parts:
+        aligned = part.select(*[F.col(n) if n in part.columns else F.lit(None).cast(types[n]).alias(n)
+                                for n in names])
+        wide = aligned if wide is None else wide.unionByName(aligned)
+    values = [n for n in names if n not in ("table", "key", "seq")]
+    last = wide.groupBy("table", "key").agg(F.max_by(F.struct(*values), "seq").alias("_last"))
+    last.select("table", "key", "_last.*").write.mode("overwrite").partitionBy("table").parquet(path)
+
+
+def read_entity_dimension(spark: SparkSession, path: str, dim: Dimension) -> DataFrame:
+    """One entity dimension, as stored by :func:`write_entity_dimensions`."""
+    rows = spark.read.option("basePath", path).parquet(path).where(F.col("table") == dim.table)
+    return rows.select(F.col("key").alias(dim.id_column), *[a for a, _ in dim.attributes])
+
+
 def date_dimension(date_keys: DataFrame) -> DataFrame:
     """dim_date from the (natural_key = ISO date, id) pairs of the date key map."""
     d = F.to_date("natural_key")
@@ -99,12 +132,13 @@ def build_star(spark: SparkSession, folder: str, target: str | None = None) -> S
     wide = materialize(matching_lines(raw).join(facts, ["src_file", "row_no"]), "lines")
     kept = wide.where(F.col("status") == "kept")
 
-    for dim in DIMENSIONS:
-        write_table(dimension_from_lines(kept, dim), f"{target}/{dim.table}")
+    write_entity_dimensions(kept, f"{target}/entity")
     write_table(date_dimension(keys.new_keys.where(F.col("dimension") == "date")),
                 f"{target}/dim_date")
     write_table(fact_table(kept), f"{target}/fact_sales")
-    tables = {t: spark.read.parquet(f"{target}/{t}") for t in STAR_TABLES}
+    tables = {t: spark.read.parquet(f"{target}/{t}") for t in ("dim_date", "fact_sales")}
+    for dim in DIMENSIONS:
+        tables[dim.table] = read_entity_dimension(spark, f"{target}/entity", dim)
     rejects = wide.where(F.col("status") != "kept").select(
         "src_file", "row_no", "seq", "status", "bad_field")
     return Star(tables=tables, rejects=rejects, location=target)

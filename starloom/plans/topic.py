@@ -70,32 +70,28 @@ def latest_dimension(decoded: DataFrame, dim: Dimension) -> DataFrame:
 def constraint_violations(decoded: DataFrame) -> DataFrame:
     """Values of rows written to the five dimensions that the star's column types reject.
 
-    One row per distinct (table_name, column_name, id, problem).
+    One row per distinct (table_name, column_name, id, problem).  All checks of
+    all five tables are evaluated in one pass over the messages.
     """
     checks = []
     for dim in DIMENSIONS:
-        rows = decoded.where(F.col(dim.id_column).isNotNull())
-        arr = []
+        written = F.col(dim.id_column).isNotNull()
+
+        def found(column: str, problem: str, bad: F.Column, dim=dim, written=written) -> F.Column:
+            return F.when(written & bad, F.struct(
+                F.lit(dim.table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.col(dim.id_column).alias("id"), F.lit(problem).alias("problem")))
+
         for stored, field in dim.attributes:
             if dim.name == "product" and stored in PRODUCT_DECIMALS:
-                p, s = PRODUCT_DECIMALS[stored]
-                arr.append(F.when(decimal_violates(field, p, s),
-                                  F.struct(F.lit(stored).alias("c"), F.lit("decimal").alias("p"))))
+                p, sc = PRODUCT_DECIMALS[stored]
+                checks.append(found(stored, "decimal", decimal_violates(field, p, sc)))
             elif dict(_text_columns(dim)).get(stored):
                 limit = dim.text_limits.get(stored, DEFAULT_TEXT_LIMIT)
-                arr.append(F.when(F.char_length(field) > limit,
-                                  F.struct(F.lit(stored).alias("c"), F.lit("length").alias("p"))))
-        arr.append(F.when(F.col(dim.id_column) > MAX_SERIAL_KEY,
-                          F.struct(F.lit(dim.id_column).alias("c"), F.lit("key_range").alias("p"))))
-        found = rows.select(F.col(dim.id_column).alias("id"),
-                            F.explode(F.filter(F.array(*arr), lambda x: x.isNotNull())).alias("v"))
-        checks.append(found.select(F.lit(dim.table).alias("table_name"),
-                                   F.col("v.c").alias("column_name"), "id",
-                                   F.col("v.p").alias("problem")))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.distinct()
+                checks.append(found(stored, "length", F.char_length(field) > limit))
+        checks.append(found(dim.id_column, "key_range", F.col(dim.id_column) > MAX_SERIAL_KEY))
+    hits = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return decoded.select(F.inline(hits)).distinct()
 
 
 def _text_columns(dim: Dimension) -> list[tuple[str, bool]]:

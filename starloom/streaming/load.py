@@ -2,8 +2,7 @@
 
 One read of the stream feeds all five tables: each micro-batch is decoded
 once, cached, checked against the star's column limits, and written to the
-five upsert tables (:class:`starloom.sinks.tables.UpsertTable`) before being
-released.  A batch writes into its own ``load=<L>/batch=<B>`` folders, so a
+five tables in one job (:class:`DimensionStore`) before being released.  A batch writes into its own ``load=<L>/batch=<B>`` folders, so a
 batch retried after a failure overwrites exactly what it wrote before; with
 the checkpointed offsets this makes a restart resume without loss or double
 effect.  ``L`` is derived from the checkpoint location: a fresh checkpoint
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.messages import decode_flagged, with_validity
 from ..model import DIMENSIONS, Dimension
 from ..plans.topic import ARRIVAL, constraint_violations, dimension_rows
-from ..sinks.tables import UpsertTable
+from ..sinks.tables import UpsertTable, path_exists
+from ..sources.lines import spread
 from ..sources.topic import TopicSource, folder_source, topic_stream
 from ..workspace import new_folder
 
@@ -42,6 +42,60 @@ def dimension_table(target: str, dim: Dimension) -> UpsertTable:
                        [a for a, _ in dim.attributes], ARRIVAL)
 
 
+class DimensionStore:
+    """The five dimension tables kept as one upsert dataset, partitioned by table.
+
+    A micro-batch aligns the rows of all five tables to one wide schema (the
+    union of their columns, which never disagree in type), reduces them to the
+    latest row per (table, id) in one aggregation and writes them in one job
+    under ``load=<L>/batch=<B>/table=<name>``.  Reading a table prunes to its
+    partition and keeps, per id, the latest row and the earliest ``created_at``.
+    """
+
+    def __init__(self, target: str):
+        self.root = f"{target.rstrip('/')}/dimensions"
+
+    @staticmethod
+    def _wide(decoded: DataFrame, stamp: F.Column | None) -> DataFrame:
+        parts = [dimension_rows(decoded, d, stamp).withColumnRenamed(d.id_column, "key")
+                 .withColumn("table", F.lit(d.table)) for d in DIMENSIONS]
+        types: dict[str, object] = {}
+        for part in parts:
+            for f in part.schema.fields:
+                types.setdefault(f.name, f.dataType)
+        names = list(types)
+        aligned = [p.select(*[F.col(n) if n in p.columns else F.lit(None).cast(types[n]).alias(n)
+                              for n in names]) for p in parts]
+        out = aligned[0]
+        for a in aligned[1:]:
+            out = out.unionByName(a)
+        return out
+
+    def write_batch(self, decoded: DataFrame, stamp: F.Column | None, load_id: str,
+                    batch_id: int) -> None:
+        wide = self._wide(decoded, stamp)
+        values = [c for c in wide.columns if c not in ("table", "key", "created_at")]
+        last = wide.groupBy("table", "key").agg(
+            F.max_by(F.struct(*values), F.struct(*ARRIVAL)).alias("_last"),
+            F.min("created_at").alias("created_at"))
+        rows = last.select("table", "key", "_last.*", "created_at")
+        rows.write.mode("overwrite").partitionBy("table").parquet(
+            f"{self.root}/load={load_id}/batch={batch_id:012d}")
+
+    def read(self, spark: SparkSession, dim: Dimension) -> DataFrame:
+        cols = [a for a, _ in dim.attributes]
+        if not path_exists(spark, self.root):
+            return spark.createDataFrame([], f"{dim.id_column} long, " + ", ".join(
+                f"{c} string" for c in cols) + ", created_at timestamp")
+        history = (spark.read.option("basePath", self.root).parquet(self.root)
+                   .where(F.col("table") == dim.table))
+        last = history.groupBy("key").agg(
+            F.max_by(F.struct(*cols), F.struct(*ARRIVAL)).alias("_last"),
+            F.min("created_at").alias("created_at"))
+        return last.select(F.col("key").alias(dim.id_column),
+                           *[F.col(f"_last.{c}").alias(c) for c in cols], "created_at")
+
+
 def load_id_of(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
@@ -65,8 +119,7 @@ class LoadSettings:
 def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
                 settings: LoadSettings) -> None:
     """Decode one micro-batch and upsert it into the five dimension tables."""
-    spark = batch.sparkSession
-    records = with_validity(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    records = with_validity(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     decoded = decode_flagged(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = records.agg(F.count(F.lit(1)).alias("records"),
@@ -84,9 +137,7 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
         violations.write.mode("overwrite").parquet(
             f"{target}/constraint_violations/load={load_id}/batch={batch_id:012d}")
         stamp = None if settings.clock == "record" else F.current_timestamp()
-        for dim in DIMENSIONS:
-            dimension_table(target, dim).write_batch(
-                dimension_rows(decoded, dim, stamp), load_id, batch_id)
+        DimensionStore(target).write_batch(decoded, stamp, load_id, batch_id)
     finally:
         records.unpersist()
         decoded.unpersist()
@@ -109,9 +160,10 @@ def run_load(spark: SparkSession, source: TopicSource, target: str, checkpoint:
 
 
 def read_dimensions(spark: SparkSession, target: str, with_stamp: bool = False) -> dict[str, DataFrame]:
+    store = DimensionStore(target)
     out = {}
     for dim in DIMENSIONS:
-        t = dimension_table(target, dim).read(spark)
+        t = store.read(spark, dim)
         out[dim.table] = t if with_stamp else t.drop("created_at")
     return out
 
