@@ -314,7 +314,112 @@ FROM cf JOIN first USING (customer_id) JOIN sizes ON sizes.cy = first.cy AND siz
 GROUP BY 1, 2, 3
 """)
 
+REVENUE_BY_QUARTER_CATEGORY_SQL = _with(f"""
+, dp AS (SELECT product_id, {_norm('arg_max(product_category, seq)')} AS category FROM kept GROUP BY product_id)
+SELECT d.year, d.quarter, dp.category, count(*) AS sales, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(22,2)) AS revenue
+FROM fact f JOIN dim_date d USING (date_id) JOIN dp USING (product_id)
+GROUP BY d.year, d.quarter, dp.category
+""")
+
+PET_TYPE_SALES_MIX_SQL = _with(f"""
+, dc AS (SELECT customer_id, {_norm('arg_max(customer_pet_type, seq)')} AS pet_type FROM kept GROUP BY customer_id)
+SELECT dc.pet_type, count(DISTINCT f.customer_id) AS customers, count(*) AS sales,
+       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(22,2)) AS revenue
+FROM fact f JOIN dc USING (customer_id) GROUP BY dc.pet_type
+""")
+
+STORE_REVENUE_BY_COUNTRY_SQL = _with("""
+, ds AS (SELECT store_id, arg_max(store_country, seq) AS country FROM kept GROUP BY store_id)
+SELECT ds.country, count(DISTINCT f.store_id) AS stores, count(*) AS sales,
+       CAST(sum(f.quantity) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(22,2)) AS revenue
+FROM fact f JOIN ds USING (store_id) GROUP BY ds.country
+""")
+
+SELLER_LEADERBOARD_SQL = _with("""
+, dsl AS (SELECT seller_id, arg_max(seller_country, seq) AS country FROM kept GROUP BY seller_id),
+per AS (SELECT seller_id, CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue FROM fact
+        WHERE seller_id <> 0 GROUP BY seller_id),
+r AS (SELECT dsl.country, per.seller_id, per.revenue,
+             row_number() OVER (PARTITION BY dsl.country ORDER BY per.revenue DESC NULLS LAST, per.seller_id) AS rank
+      FROM per JOIN dsl USING (seller_id))
+SELECT country, CAST(rank AS INTEGER) AS rank, seller_id, revenue FROM r WHERE rank <= 3
+""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _with("""
+, dp AS (SELECT product_id, arg_max(product_name, seq) AS name FROM kept GROUP BY product_id),
+per AS (SELECT product_id, CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue FROM fact GROUP BY product_id),
+r AS (SELECT per.*, row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id) AS rank FROM per)
+SELECT CAST(rank AS INTEGER) AS rank, r.product_id, dp.name, r.revenue
+FROM r JOIN dp USING (product_id) WHERE rank <= 10
+""")
+
+RFM_SEGMENTS_SQL = _with("""
+, cf AS (SELECT f.customer_id, f.total_price, d.sale_date FROM fact f JOIN dim_date d USING (date_id)
+         WHERE f.customer_id <> 0),
+per AS (
+  SELECT customer_id,
+         CAST(date_diff('day', max(sale_date), (SELECT max(sale_date) FROM cf)) AS INTEGER) AS recency_days,
+         count(*) AS frequency, CAST(sum(total_price) AS DECIMAL(22,2)) AS monetary
+  FROM cf GROUP BY customer_id
+)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+FROM per
+""")
+
+PRODUCT_PRICE_CHANGES_SQL = _with(f"""
+, pr AS (SELECT product_id, seq, {_double('product_price')} AS price FROM kept)
+SELECT product_id, count(*) AS lines,
+       count(DISTINCT price) FILTER (WHERE NOT isnan(price)) AS distinct_prices,
+       min(price) FILTER (WHERE NOT isnan(price)) AS min_price,
+       max(price) FILTER (WHERE NOT isnan(price)) AS max_price,
+       arg_max(price, seq) AS last_price
+FROM pr GROUP BY product_id
+""")
+
+STAR_INTEGRITY_SQL = _with("""
+, dims AS (
+  SELECT 'dim_customer' AS t, 'customer_id' AS c, customer_id AS v FROM kept GROUP BY customer_id
+  UNION ALL SELECT 'dim_seller', 'seller_id', seller_id FROM kept GROUP BY seller_id
+  UNION ALL SELECT 'dim_supplier', 'supplier_id', supplier_id FROM kept GROUP BY supplier_id
+  UNION ALL SELECT 'dim_product', 'product_id', product_id FROM kept GROUP BY product_id
+  UNION ALL SELECT 'dim_store', 'store_id', store_id FROM kept GROUP BY store_id
+  UNION ALL SELECT 'dim_date', 'date_id', date_id FROM dim_date
+),
+fk AS (
+  SELECT 'customer_id' AS c, 'dim_customer' AS t, customer_id AS v FROM fact
+  UNION ALL SELECT 'seller_id', 'dim_seller', seller_id FROM fact
+  UNION ALL SELECT 'supplier_id', 'dim_supplier', supplier_id FROM fact
+  UNION ALL SELECT 'product_id', 'dim_product', product_id FROM fact
+  UNION ALL SELECT 'store_id', 'dim_store', store_id FROM fact
+  UNION ALL SELECT 'date_id', 'dim_date', date_id FROM fact
+)
+SELECT t AS table_name, c AS column_name, CAST(v AS VARCHAR) AS value, 'duplicate_key' AS problem
+FROM dims GROUP BY t, c, v HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_date', 'sale_date', CAST(sale_date AS VARCHAR), 'duplicate_key' FROM dim_date
+GROUP BY sale_date HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_sales', 'sale_id', CAST(sale_id AS VARCHAR), 'duplicate_key' FROM fact
+GROUP BY sale_id HAVING count(*) > 1
+UNION ALL
+SELECT DISTINCT 'fact_sales', fk.c, CAST(fk.v AS VARCHAR), 'orphan' FROM fk
+WHERE fk.v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dims WHERE dims.t = fk.t AND dims.v = fk.v)
+""")
+
 SQL_BY_QUERY = {
+    "revenue_by_quarter_category": REVENUE_BY_QUARTER_CATEGORY_SQL,
+    "pet_type_sales_mix": PET_TYPE_SALES_MIX_SQL,
+    "store_revenue_by_country": STORE_REVENUE_BY_COUNTRY_SQL,
+    "seller_leaderboard": SELLER_LEADERBOARD_SQL,
+    "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
+    "rfm_segments": RFM_SEGMENTS_SQL,
+    "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+    "star_integrity": STAR_INTEGRITY_SQL,
     "csv_scan": CSV_SCAN_SQL,
     "ingest_order": INGEST_ORDER_SQL,
     "file_error_isolation": FILE_ERROR_ISOLATION_SQL,
