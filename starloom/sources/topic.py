@@ -9,6 +9,7 @@ stream over that folder behaves like the topic for offline loads and replays.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from ..model import DEFAULT_TOPIC, TOPIC_RECORD_SCHEMA
 from .lines import read_table
 
 
+# Session setting bounding the files each micro-batch takes from a file-backed topic.
+FILES_PER_TRIGGER = "starloom.stream.maxFilesPerTrigger"
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where topic records come from.
@@ -42,6 +47,10 @@ def read_topic_table(spark: SparkSession, folder: str, name: str = "topic_record
 
 def folder_source(folder: str, name: str = "topic_records", topic: str = DEFAULT_TOPIC,
                   files_per_trigger: int | None = None) -> TopicSource:
+    """The topic stored as ``<folder>/<name>.parquet``: one file, or a folder of files."""
+    table = Path(folder) / f"{name}.parquet"
+    if table.is_dir():
+        return TopicSource(topic=topic, path=str(table), files_per_trigger=files_per_trigger)
     return TopicSource(topic=topic, path=folder, file_glob=f"{name}.parquet",
                        files_per_trigger=files_per_trigger)
 
@@ -60,6 +69,7 @@ def topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if source.file_glob:
         reader = reader.option("pathGlobFilter", source.file_glob)
-    if source.files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", source.files_per_trigger)
+    per_trigger = source.files_per_trigger or spark.conf.get(FILES_PER_TRIGGER, None)
+    if per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(per_trigger))
     return reader.parquet(source.path).where(F.col("topic") == source.topic)
