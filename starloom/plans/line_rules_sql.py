@@ -411,7 +411,24 @@ SELECT DISTINCT 'fact_sales', fk.c, CAST(fk.v AS VARCHAR), 'orphan' FROM fk
 WHERE fk.v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dims WHERE dims.t = fk.t AND dims.v = fk.v)
 """)
 
+CSV_TO_STAR_END_TO_END_SQL = _with("""
+SELECT 'dim_customer' AS t, count(DISTINCT customer_id) AS "count" FROM kept
+UNION ALL SELECT 'dim_product', count(DISTINCT product_id) FROM kept
+UNION ALL SELECT 'dim_seller', count(DISTINCT seller_id) FROM kept
+UNION ALL SELECT 'dim_store', count(DISTINCT store_id) FROM kept
+UNION ALL SELECT 'dim_supplier', count(DISTINCT supplier_id) FROM kept
+""")
+
+# Files in arrival order (file time, then name) instead of name order.
+CSV_STREAM_INGEST_SQL = _with("""
+SELECT src_file, row_no, seq, customer_id, seller_id, product_id, store_id, supplier_id
+FROM kept
+""").replace("row_number() OVER (ORDER BY src_file, row_no)",
+             "row_number() OVER (ORDER BY file_mtime, src_file, row_no)")
+
 SQL_BY_QUERY = {
+    "csv_to_star_end_to_end": CSV_TO_STAR_END_TO_END_SQL,
+    "csv_stream_ingest": CSV_STREAM_INGEST_SQL,
     "revenue_by_quarter_category": REVENUE_BY_QUARTER_CATEGORY_SQL,
     "pet_type_sales_mix": PET_TYPE_SALES_MIX_SQL,
     "store_revenue_by_country": STORE_REVENUE_BY_COUNTRY_SQL,

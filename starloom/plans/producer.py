@@ -6,6 +6,9 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,13 @@ from ..functions.text import composite_key, norm
 from ..model import DOUBLE_FIELDS, INT_FIELDS
 from ..operators.ordering import global_rank
 from ..sources.lines import is_matching_file, matching_lines, read_table
-from .ingest import (ENTITY_ID_COLUMNS, enriched_messages, keyed_lines, line_keys,
-                     load_lines, ordered_lines, with_line_status)
+from ..sinks.kafka import publish_files, publish_kafka
+from ..workspace import materialize, new_folder
+from .ingest import (ENTITY_ID_COLUMNS, assign_line_keys, enriched_messages, line_facts_columns,
+                     line_keys, load_lines, ordered_lines, published_records, with_line_status)
 
 EMAIL_COLUMNS = ["customer_email", "seller_email", "supplier_email"]
+log = logging.getLogger(__name__)
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +139,8 @@ def date_keys(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(F.col("status") == "kept").select("src_file", "row_no", "date_id")
 
 
-def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per matching file: rank, kept lines, and whether it was read to its end."""
-    status = with_line_status(ordered_lines(load_lines(spark, folder)))
+def per_file_counts(status: DataFrame) -> DataFrame:
+    """Per file: its rank by name, kept lines, and whether it was read to its end."""
     per_file = status.groupBy("src_file").agg(
         F.sum(F.when(F.col("status") == "kept", 1).otherwise(0)).cast("long").alias("lines_emitted"),
         F.max(F.when(F.col("status") == "bad", 1).otherwise(0)).alias("_cut"),
@@ -149,6 +154,11 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("_cut") == 0, F.col("lines_emitted")).alias("lines_logged"))
 
 
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matching file: rank, kept lines, and whether it was read to its end."""
+    return per_file_counts(with_line_status(ordered_lines(load_lines(spark, folder))))
+
+
 def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """For each customer id, the kept line that last wrote its row."""
     lines = line_keys(load_lines(spark, folder)).lines.where(F.col("status") == "kept")
@@ -157,14 +167,54 @@ def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return last.select("customer_id", "w.src_file", "w.row_no")
 
 
+@dataclass
+class Published:
+    """What one producer run sent, and what it held back."""
+
+    messages: DataFrame
+    rejects: DataFrame
+    counts: DataFrame
+
+
+def publish_lines(spark: SparkSession, lines: DataFrame, topic_dir: str | None = None,
+                  kafka_servers: str | None = None) -> Published:
+    """Run the producer over a line table and publish one message per kept line.
+
+    Messages go to Kafka when ``kafka_servers`` is given (every replica
+    acknowledges, three retries, one request in flight), else to Kafka-layout
+    Parquet files in ``topic_dir``.  Rejected and skipped lines are returned
+    separately; the files found, lines per completed file and messages sent
+    are logged and returned as ``counts``.
+    """
+    status = with_line_status(ordered_lines(lines))
+    keyed = materialize(matching_lines(lines).join(
+        assign_line_keys(status).lines.drop(*line_facts_columns()), ["src_file", "row_no"]),
+        "keyed_lines")
+    records = published_records(keyed)
+    if kafka_servers:
+        publish_kafka(records, kafka_servers)
+    else:
+        publish_files(records, topic_dir or new_folder(spark, "topic"))
+    counts = per_file_counts(keyed)
+    totals = counts.agg(F.count(F.lit(1)).alias("files"),
+                        F.sum("lines_emitted").alias("messages")).first()
+    log.info("found %s CSV files; sent %s messages", totals["files"], totals["messages"] or 0)
+    messages = enriched_messages(keyed).select(*PUBLISHED_COLUMNS)
+    rejects = keyed.where(F.col("status") != "kept").select(
+        "src_file", "row_no", "seq", "status", "bad_field")
+    return Published(messages=messages, rejects=rejects, counts=counts)
+
+
+PUBLISHED_COLUMNS = [
+    "src_file", "row_no", "seq", "msg_key", *ENTITY_ID_COLUMNS.values(),
+    "sale_date_sql", "product_release_date_sql", "product_expiry_date_sql",
+    "product_price", "product_quantity", "product_weight", "product_rating",
+    "product_reviews", "sale_quantity", "sale_total_price"]
+
+
 def csv_ingest_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The producer's output rows: kept lines with ids, ISO dates and converted numbers."""
-    msgs = enriched_messages(keyed_lines(spark, folder))
-    return msgs.select(
-        "src_file", "row_no", "seq", "msg_key", *ENTITY_ID_COLUMNS.values(),
-        "sale_date_sql", "product_release_date_sql", "product_expiry_date_sql",
-        "product_price", "product_quantity", "product_weight", "product_rating",
-        "product_reviews", "sale_quantity", "sale_total_price")
+    """The producer run: publish the kept lines and return them as sent."""
+    return publish_lines(spark, load_lines(spark, folder)).messages
 
 
 def incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
