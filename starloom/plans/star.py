@@ -86,7 +86,7 @@ def write_entity_dimensions(kept: DataFrame, path: str) -> None:
         wide = aligned if wide is None else wide.unionByName(aligned)
     values = [n for n in names if n not in ("table", "key", "seq")]
     last = wide.groupBy("table", "key").agg(F.max_by(F.struct(*values), "seq").alias("_last"))
-    last.select("table", "key", "_last.*").write.mode("overwrite").partitionBy("table").parquet(path)
+    last.select("table", "key", "_last.*").write.mode("errorifexists").partitionBy("table").parquet(path)
 
 
 def read_entity_dimension(spark: SparkSession, path: str, dim: Dimension) -> DataFrame:
@@ -124,7 +124,11 @@ class Star:
 
 
 def build_star(spark: SparkSession, folder: str, target: str | None = None) -> Star:
-    """Build and write the seven star tables from the folder's line table."""
+    """Build and write the seven star tables from the folder's line table.
+
+    ``target`` (default: a new folder under the shared root) must not hold the
+    tables yet; existing tables are never overwritten.
+    """
     target = target or new_folder(spark, "star")
     raw = load_lines(spark, folder)
     keys = line_keys(raw)
@@ -134,8 +138,8 @@ def build_star(spark: SparkSession, folder: str, target: str | None = None) -> S
 
     write_entity_dimensions(kept, f"{target}/entity")
     write_table(date_dimension(keys.new_keys.where(F.col("dimension") == "date")),
-                f"{target}/dim_date")
-    write_table(fact_table(kept), f"{target}/fact_sales")
+                f"{target}/dim_date", mode="errorifexists")
+    write_table(fact_table(kept), f"{target}/fact_sales", mode="errorifexists")
     tables = {t: spark.read.parquet(f"{target}/{t}") for t in ("dim_date", "fact_sales")}
     for dim in DIMENSIONS:
         tables[dim.table] = read_entity_dimension(spark, f"{target}/entity", dim)

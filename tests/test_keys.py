@@ -107,3 +107,20 @@ def test_ingest_counts_match_status(spark):
         assert (r.lines_logged is None) == (not r.completed)
     ranks = sorted(r.file_rank for r in counts)
     assert ranks == list(range(1, len(counts) + 1))
+
+
+def test_large_data_paths_give_the_same_ids(spark, odd):
+    """Distributed ranking and shuffle joins (the paths taken at scale) agree with the small paths."""
+    cols = ["src_file", "row_no", "seq", "status", "customer_id", "seller_id", "supplier_id",
+            "product_id", "store_id", "date_id"]
+    small = keyed_lines(spark, odd).select(*cols)
+    expected = sorted(tuple(r) for r in small.collect())
+    spark.conf.set("starloom.rank.singleTaskBytes", "0")
+    spark.conf.set("starloom.broadcast.maxRows", "0")
+    try:
+        big = keyed_lines(spark, odd).select(*cols)
+        got = sorted(tuple(r) for r in big.collect())
+    finally:
+        spark.conf.unset("starloom.rank.singleTaskBytes")
+        spark.conf.unset("starloom.broadcast.maxRows")
+    assert got == expected
