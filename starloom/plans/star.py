@@ -207,3 +207,27 @@ def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def register_views(star: Star, prefix: str = "") -> list[str]:
+    """Make the star's tables queryable by name in Spark SQL (session views)."""
+    names = []
+    for name, table in star.tables.items():
+        table.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
+# The audit query over registered star views: row count of each entity dimension.
+DIMENSION_AUDIT_SQL = """
+SELECT 'dim_customer' AS t, COUNT(*) AS count FROM {p}dim_customer
+UNION ALL SELECT 'dim_product', COUNT(*) FROM {p}dim_product
+UNION ALL SELECT 'dim_seller', COUNT(*) FROM {p}dim_seller
+UNION ALL SELECT 'dim_store', COUNT(*) FROM {p}dim_store
+UNION ALL SELECT 'dim_supplier', COUNT(*) FROM {p}dim_supplier
+"""
+
+
+def audit_views(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Run the audit query in Spark SQL over views made by :func:`register_views`."""
+    return spark.sql(DIMENSION_AUDIT_SQL.format(p=prefix))

@@ -124,3 +124,12 @@ def test_large_data_paths_give_the_same_ids(spark, odd):
         spark.conf.unset("starloom.rank.singleTaskBytes")
         spark.conf.unset("starloom.broadcast.maxRows")
     assert got == expected
+
+
+def test_star_views_answer_the_audit_query(spark, small):
+    from starloom.plans.star import audit_views, build_star, register_views
+    built = build_star(spark, small)
+    register_views(built, prefix="t_")
+    counts = {r.t: r["count"] for r in audit_views(spark, prefix="t_").collect()}
+    assert counts["dim_customer"] == built.tables["dim_customer"].count()
+    assert set(counts) == {"dim_customer", "dim_product", "dim_seller", "dim_store", "dim_supplier"}
