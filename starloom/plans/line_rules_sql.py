@@ -3,9 +3,7 @@
 Each constant states, in plain SQL over the raw tables, what the query of
 the same name returns; tests compare the Spark jobs with them.  Shared CTEs
 (matching lines, line order, file isolation, key events) are spelled out once
-here and prefixed to every statement.  DuckDB's ``lower`` differs from
-Spark's for a few letters (dotted capital I, final sigma); the tests keep
-such cases in their own checks.
+here and prefixed to every statement.
 """
 
 from __future__ import annotations
@@ -24,7 +22,10 @@ def _strip(x: str) -> str:
 
 
 def _norm(x: str) -> str:
-    return f"lower({_strip(f'coalesce({x}, {chr(39)}{chr(39)})')})"
+    # DuckDB's lower maps a word-final capital sigma to σ; the Unicode rule (and
+    # Spark) gives ς, so that case is rewritten first.
+    stripped = _strip(f"coalesce({x}, '')")
+    return f"lower(regexp_replace({stripped}, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
 
 
 def _bad_int(x: str) -> str:
@@ -426,7 +427,53 @@ FROM kept
 """).replace("row_number() OVER (ORDER BY src_file, row_no)",
              "row_number() OVER (ORDER BY file_mtime, src_file, row_no)")
 
+def _resumed(d: str, k: str, blank_zero: bool) -> str:
+    registered = f"(SELECT id FROM reg WHERE d = '{d}' AND k = nk.{k})"
+    fresh = f"(SELECT n FROM num2 WHERE d = '{d}' AND k = nk.{k})"
+    value = f"coalesce({registered}, {fresh})"
+    return f"CASE WHEN nk.{k} = '' THEN 0 ELSE {value} END" if blank_zero else value
+
+
+def _events(d: str, k: str, blank_zero: bool) -> str:
+    keyed = (f"SELECT '{d}' AS d, {k} AS k, min(seq) AS s FROM nk WHERE "
+             + (f"{k} <> '' AND " if blank_zero else "")
+             + f"NOT EXISTS (SELECT 1 FROM reg WHERE reg.d = '{d}' AND reg.k = nk.{k}) GROUP BY 2")
+    if blank_zero:
+        keyed += f" UNION ALL SELECT '{d}', NULL, seq FROM nk WHERE {k} = ''"
+    return keyed
+
+
+_DIMS = [("customer", "k_customer", True), ("seller", "k_seller", True),
+         ("product", "k_product", False), ("store", "k_store", False),
+         ("supplier", "k_supplier", True)]
+
+INCREMENTAL_KEYS_SQL = _with(f"""
+, reg AS (SELECT dimension AS d, natural_key AS k, id FROM key_registry),
+cnt AS (SELECT dimension AS d, counter FROM key_counters),
+ev2 AS ({" UNION ALL ".join(_events(*x) for x in _DIMS)}),
+num2 AS (
+  SELECT d, k, row_number() OVER (PARTITION BY d ORDER BY s)
+         + coalesce((SELECT counter FROM cnt WHERE cnt.d = ev2.d), 0) AS n
+  FROM ev2
+)
+SELECT nk.src_file, nk.row_no, {", ".join(f"{_resumed(*x)} AS {x[0]}_id" for x in _DIMS)}
+FROM nk
+""")
+
+NORMALIZE_KEY_SQL = f"""
+WITH m AS (
+  SELECT * FROM sale_csv_rows WHERE starts_with(src_file, 'MOCK_DATA') AND ends_with(src_file, '.csv')
+), l AS (
+  SELECT 'customer_email' AS source_column, customer_email AS raw_value FROM m
+  UNION SELECT 'seller_email', seller_email FROM m
+  UNION SELECT 'supplier_email', supplier_email FROM m
+)
+SELECT source_column, raw_value, {_norm('raw_value')} AS norm_value FROM l
+"""
+
 SQL_BY_QUERY = {
+    "normalize_key": NORMALIZE_KEY_SQL,
+    "incremental_keys": INCREMENTAL_KEYS_SQL,
     "csv_to_star_end_to_end": CSV_TO_STAR_END_TO_END_SQL,
     "csv_stream_ingest": CSV_STREAM_INGEST_SQL,
     "revenue_by_quarter_category": REVENUE_BY_QUARTER_CATEGORY_SQL,

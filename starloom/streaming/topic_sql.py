@@ -8,7 +8,9 @@ text and converted only when they have the shape of their type.
 
 from __future__ import annotations
 
-from ..model import CUSTOMER, DIMENSIONS, SELLER, STORE, SUPPLIER
+from pyspark.sql import types as T
+
+from ..model import CUSTOMER, DIMENSIONS, MESSAGE_FIELDS, SELLER, STORE, SUPPLIER
 
 _ID = "CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS {t}) END"
 
@@ -125,7 +127,46 @@ SELECT "partition", "offset", CAST(epoch_us(prior_max) - epoch_us("timestamp") A
 FROM p WHERE "timestamp" < prior_max
 """
 
+def _typed(name: str, dtype) -> str:
+    if isinstance(dtype, T.LongType):
+        return _field(name, "BIGINT")
+    if isinstance(dtype, T.IntegerType):
+        return _field(name, "INTEGER")
+    if isinstance(dtype, T.DoubleType):
+        return f"TRY_CAST(trim(json_extract_string(txt, '$.{name}')) AS DOUBLE)"
+    return _field(name, "TEXT")
+
+
+def _decimal(name: str, p: int, s: int) -> str:
+    return f"TRY_CAST(CAST({_typed(name, T.DoubleType())} AS VARCHAR) AS DECIMAL({p},{s}))"
+
+
+JSON_DECODE_LENIENT_SQL = f"""
+WITH {VALID_MESSAGES.strip()}
+SELECT "partition", "offset", {", ".join(f"{_typed(n, t)} AS {n}" for n, t in MESSAGE_FIELDS)}
+FROM v
+"""
+
+CAST_DECIMAL_SQL = f"""
+WITH {VALID_MESSAGES.strip()}
+SELECT "partition", "offset", {_decimal('product_price', 10, 2)} AS price,
+       {_decimal('product_weight', 10, 2)} AS weight, {_decimal('product_rating', 3, 1)} AS rating
+FROM v WHERE {_field('product_id', 'BIGINT')} IS NOT NULL
+"""
+
+CAST_DATE_SQL = f"""
+WITH {VALID_MESSAGES.strip()}
+SELECT "partition", "offset",
+       CAST(json_extract_string(txt, '$.product_release_date_sql') AS DATE) AS release_date,
+       CAST(json_extract_string(txt, '$.product_expiry_date_sql') AS DATE) AS expiry_date,
+       CAST(json_extract_string(txt, '$.sale_date_sql') AS DATE) AS sale_date
+FROM v
+"""
+
 SQL_BY_QUERY = {
+    "json_decode_lenient": JSON_DECODE_LENIENT_SQL,
+    "cast_decimal": CAST_DECIMAL_SQL,
+    "cast_date": CAST_DATE_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
     "dim_seller": DIM_SELLER_SQL,
     "dim_store": DIM_STORE_SQL,
