@@ -471,7 +471,10 @@ WITH m AS (
 SELECT source_column, raw_value, {_norm('raw_value')} AS norm_value FROM l
 """
 
+LINE_REJECTS_SQL = _with("SELECT src_file, row_no, seq, status, bad_field FROM st WHERE status <> 'kept'")
+
 SQL_BY_QUERY = {
+    "line_rejects": LINE_REJECTS_SQL,
     "normalize_key": NORMALIZE_KEY_SQL,
     "incremental_keys": INCREMENTAL_KEYS_SQL,
     "csv_to_star_end_to_end": CSV_TO_STAR_END_TO_END_SQL,

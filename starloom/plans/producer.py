@@ -225,3 +225,10 @@ def incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
     return (result.lines.where(F.col("status") != "skipped")
             .select("src_file", "row_no", *ENTITY_ID_COLUMNS.values()))
 
+
+
+def line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the producer does not publish: each file's bad line and the lines after it."""
+    status = with_line_status(ordered_lines(load_lines(spark, folder)))
+    return status.where(F.col("status") != "kept").select(
+        "src_file", "row_no", "seq", "status", "bad_field")

@@ -163,7 +163,15 @@ SELECT "partition", "offset",
 FROM v
 """
 
+TOPIC_MESSAGE_COUNTS_SQL = f"""
+WITH {VALID_MESSAGES.strip()}
+SELECT (SELECT count(*) FROM topic_records WHERE topic = 'mock_data') AS records,
+       (SELECT count(*) FROM v) AS valid,
+       (SELECT count(*) FROM topic_records WHERE topic = 'mock_data') - (SELECT count(*) FROM v) AS skipped
+"""
+
 SQL_BY_QUERY = {
+    "topic_message_counts": TOPIC_MESSAGE_COUNTS_SQL,
     "json_decode_lenient": JSON_DECODE_LENIENT_SQL,
     "cast_decimal": CAST_DECIMAL_SQL,
     "cast_date": CAST_DATE_SQL,
