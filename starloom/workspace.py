@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .sources.lines import spread
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, created for local sessions when unset."""
@@ -46,4 +48,4 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
