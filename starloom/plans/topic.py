@@ -57,15 +57,6 @@ def dimension_rows(decoded: DataFrame, dim: Dimension, stamp: F.Column | None =
         *ARRIVAL, stamp.alias("created_at"))
 
 
-def latest_dimension(decoded: DataFrame, dim: Dimension) -> DataFrame:
-    """``dim`` as last-write-wins over all decoded messages (batch form of the load)."""
-    rows = dimension_rows(decoded, dim)
-    cols = [a for a, _ in dim.attributes]
-    packed = F.struct(*cols)
-    last = rows.groupBy(dim.id_column).agg(
-        F.max_by(packed, F.struct(*ARRIVAL)).alias("_last"))
-    return last.select(dim.id_column, *[F.col(f"_last.{c}").alias(c) for c in cols])
-
 
 def constraint_violations(decoded: DataFrame) -> DataFrame:
     """Values of rows written to the five dimensions that the star's column types reject.
@@ -189,7 +180,3 @@ def heavy_hitter_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     keys = records.select(norm(F.col("key").cast("string")).alias("k"))
     return misra_gries_top(keys, "k", capacity=1000, min_share=0.0075).select(
         F.col("k").alias("supplier_key"), F.col("est").alias("est_count"))
-
-
-def norm_key_column() -> F.Column:
-    return norm(F.col("key").cast("string"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -72,7 +71,3 @@ class UpsertTable:
         if with_order:
             return current
         return current.drop(*self.order)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -45,15 +45,6 @@ def _run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols:
     return current.select(*[F.col(f"_group.{k}").alias(k) for k in key_cols], *value_cols)
 
 
-def _run_append(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    """Run an append-only stream into a Parquet table and return the table."""
-    target = new_folder(spark, name)
-    q = (stream.writeStream.format("parquet").option("path", f"{target}/rows")
-         .option("checkpointLocation", f"{target}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{target}/rows")
-
 
 def first_copies(records: DataFrame) -> DataFrame:
     """Streaming state: the smallest offset of each (partition, key, value) copy group.
