@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from ..workspace import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, value_col: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, cluster_id) for every node of ``nodes``; ``edges`` holds (node, value) pairs."""
+def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str,
+                         value_col: str) -> DataFrame:
+    """(node, cluster_id) for every node of ``nodes``; ``edges`` holds (node, value) pairs.
+
+    Rounds continue until no label changes; labels only decrease, so this ends.
+    """
     labels = materialize(nodes.select(F.col(node_col), F.col(node_col).alias("cluster_id"))
                          .distinct(), "components")
     edges = materialize(edges.select(node_col, value_col).distinct(), "edges")
-    for _ in range(max_rounds):
+    while True:
         by_value = (edges.join(labels, node_col).groupBy(value_col)
                     .agg(F.min("cluster_id").alias("_v_label")))
         offered = (edges.join(by_value, value_col).groupBy(node_col)
