@@ -14,10 +14,12 @@ the first insert.
 from __future__ import annotations
 
 import hashlib
+import uuid
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.messages import decode_flagged, with_validity
@@ -29,6 +31,9 @@ from ..sources.topic import TopicSource, folder_source, topic_stream
 from ..workspace import new_folder
 
 
+log = logging.getLogger(__name__)
+
+
 class ConstraintViolation(RuntimeError):
     """A batch holds values that the target's column types would reject."""
 
@@ -115,14 +120,14 @@ class LoadSettings:
 def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
                 settings: LoadSettings) -> None:
     """Decode one micro-batch and upsert it into the five dimension tables."""
-    records = with_validity(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = batch.sparkSession
+    seen = Observation(f"load_counts_{uuid.uuid4().hex}")
+    records = with_validity(spread(batch)).observe(
+        seen, F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum((~F.col("_valid")).cast("long")), F.lit(0)).alias("skipped"))
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     decoded = decode_flagged(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = records.agg(F.count(F.lit(1)).alias("records"),
-                             F.sum((~F.col("_valid")).cast("long")).alias("skipped"))
-        counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{target}/_load_counts/load={load_id}/batch={batch_id:012d}")
-        records.unpersist()
         violations = constraint_violations(decoded)
         if settings.on_violation == "fail":
             first = violations.limit(1).collect()
@@ -134,6 +139,12 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
             f"{target}/constraint_violations/load={load_id}/batch={batch_id:012d}")
         stamp = None if settings.clock == "record" else F.current_timestamp()
         DimensionStore(target).write_batch(decoded, stamp, load_id, batch_id)
+        counts = seen.get
+        log.info("batch %s: %s records, %s malformed messages skipped", batch_id,
+                 counts.get("records"), counts.get("skipped"))
+        spark.createDataFrame([(batch_id, counts.get("records", 0), counts.get("skipped", 0))],
+                              "batch long, records long, skipped long").write.mode(
+            "overwrite").parquet(f"{target}/_load_counts/load={load_id}/batch={batch_id:012d}")
     finally:
         records.unpersist()
         decoded.unpersist()
