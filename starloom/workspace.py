@@ -14,7 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .sources.lines import spread
+# Folders handed out by this process; only these may be removed again.
+_made: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,7 +37,16 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder path under the shared root."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def write_table(df: DataFrame, purpose: str = "table") -> str:
+    """Write ``df`` as Parquet into a new folder under the shared root and return its path."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return path
 
 
 def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
@@ -45,7 +55,17 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     This cuts lineage at a point that survives executor loss, and lets a
     result computed once be scanned by several later stages.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, purpose)
-    df.write.parquet(path)
-    return spread(spark.read.parquet(path))
+    return df.sparkSession.read.parquet(write_table(df, purpose))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that nothing reads any more.
+
+    Only folders that :func:`new_folder` handed out in this process are
+    removed; any other path is refused.
+    """
+    if path not in _made:
+        raise ValueError(f"not a folder made by this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
