@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, packing, simhash
+from . import bpe, line_quality, ngram_model, packing, secret_scan, sharding, simhash, toxicity, vector_search
 from .batches import read_documents
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -36,3 +36,53 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_documents(spark, folder), shingle_words=3, max_bits=2)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's figures under the quality rules and whether it is kept."""
+    return (line_quality.judge(read_documents(spark, folder)).withColumnRenamed("id", "doc_id")
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                    F.size("common_lines").alias("n_common_lines")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate for a credential in the documents, with the forest's verdict."""
+    documents = read_documents(spark, folder)
+    forest = secret_scan.fit(secret_scan.likely_findings(documents))
+    return secret_scan.scan(documents, forest).withColumnRenamed("id", "doc_id")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scored = ngram_model.score(read_documents(spark, folder), ~held_out).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> toxicity.Classifier:
+    """A classifier fitted on the labels of two thirds of the documents."""
+    labels = read_documents(spark, folder, "labels").where(_fold(3) != 1)
+    return toxicity.fit(toxicity.labelled_sample(read_documents(spark, folder), labels))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; those of the held-out third were not learned from."""
+    scored = toxicity.score(read_documents(spark, folder), toxicity_classifier(spark, folder))
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, at most 32 MB of text each."""
+    found = sharding.assign_shards(read_documents(spark, folder), max_bytes=32 * 1024 * 1024)
+    return found.select(F.col("id").alias("doc_id"), "shard", F.col("bytes").alias("n_bytes"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return vector_search.top_products(read_documents(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
