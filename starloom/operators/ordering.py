@@ -3,98 +3,44 @@
 A ``Window.orderBy`` with no partitioning moves every row to one task.  Here
 the rows are range-partitioned on the order columns instead (Spark samples the
 keys, so a hot value is spread over several partitions), sorted within each
-partition, and numbered locally with ``monotonically_increasing_id``, whose
-upper bits carry the partition index.  The row count of every partition (and
-group) is then fetched - a table bounded by the partition count, a setting,
-not by the data, as in ``RDD.zipWithIndex`` - and each row adds the count of
-the rows before its partition.  The numbered rows are cached so that counting
-and numbering see the same partitions.
+partition and numbered there.  The numbered rows are written to the shared
+folder, so that counting and ranking see the same numbers even if an executor
+is lost.  Each row then adds the rows of the partitions before its own: a table
+with one row per partition and group, bounded by a setting and not by the data,
+which is what makes it safe to broadcast.
 """
 
 from __future__ import annotations
 
-from itertools import chain
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-# Inputs whose estimated size is below this many bytes are ranked in one task:
-# a plain window is then cheaper than sampling, shuffling and counting.
-DEFAULT_SINGLE_TASK_BYTES = 16 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``, the statistic Spark itself uses to plan broadcasts."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
+from ..workspace import materialize
 
-def _single_task_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf
-    return int(conf.get("starloom.rank.singleTaskBytes", str(DEFAULT_SINGLE_TASK_BYTES)))
-
-
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf
-    return int(conf.get("spark.sql.shuffle.partitions", "200"))
+_LOCAL_BITS = 33
 
 
 def global_rank(df: DataFrame, order_cols: list[str], out_col: str,
-                group_col: str | None = None,
-                partitions: int | None = None,
-                totals: dict | None = None) -> DataFrame:
+                group_col: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the 1-based rank of each row by ``order_cols``.
 
     The order columns must identify a row uniquely (ties would be ranked in an
     arbitrary, though repeatable, order).  With ``group_col`` (a string column
     with a handful of values, such as a dimension name) the rank restarts at 1
-    within each group.  When ``totals`` is given, it receives the row count of
-    each group (key '' without ``group_col``), found by the same counting job.
+    within each group.
     """
     keys = ([group_col] if group_col else []) + list(order_cols)
-    if partitions is None and estimated_bytes(df) <= _single_task_limit(df):
-        return _small_rank(df, order_cols, out_col, group_col, totals)
-    n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (ranged
-              .withColumn("_rk_mid", F.monotonically_increasing_id())
-              .withColumn("_rk_part", F.shiftright("_rk_mid", _LOCAL_BITS))
-              .withColumn("_rk_local", F.col("_rk_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-              .drop("_rk_mid")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    place = F.monotonically_increasing_id()
+    numbered = materialize(
+        ranged.sortWithinPartitions(*keys).withColumn("_place", place)
+        .withColumn("_part", F.shiftright("_place", _LOCAL_BITS))
+        .withColumn("_local", F.col("_place").bitwiseAND((1 << _LOCAL_BITS) - 1)).drop("_place"), "ranked")
     group = F.col(group_col) if group_col else F.lit("")
-    counts = (tagged.groupBy("_rk_part", group.alias("_rk_group"))
-              .agg(F.count(F.lit(1)).alias("n"), F.min("_rk_local").alias("first"))
-              .collect())
-    # Per (partition, group): rows of the same group in earlier partitions, and
-    # the local index of the group's first row in this partition.
-    before: dict[str, int] = {}
-    offsets: dict[str, int] = {}
-    for row in sorted(counts, key=lambda r: (r["_rk_part"], r["_rk_group"])):
-        slot = f"{row['_rk_part']}/{row['_rk_group']}"
-        offsets[slot] = before.get(row["_rk_group"], 0) - row["first"]
-        before[row["_rk_group"]] = before.get(row["_rk_group"], 0) + row["n"]
-    if totals is not None:
-        totals.update(before)
-    if not offsets:
-        return tagged.drop("_rk_part", "_rk_local").withColumn(out_col, F.lit(None).cast("long"))
-    table = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in offsets.items()))
-    slot_col = F.concat_ws("/", F.col("_rk_part").cast("string"), group)
-    return (tagged.withColumn(out_col, (F.col("_rk_local") + table[slot_col] + 1).cast("long"))
-            .drop("_rk_part", "_rk_local"))
-
-
-def _small_rank(df: DataFrame, order_cols: list[str], out_col: str, group_col: str | None,
-                totals: dict | None) -> DataFrame:
-    """Rank a small input with a window; its size was checked by the caller."""
-    w = Window.orderBy(*order_cols)
-    if group_col:
-        w = Window.partitionBy(group_col).orderBy(*order_cols)
-    ranked = df.withColumn(out_col, F.row_number().over(w).cast("long")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    if totals is not None:
-        group = F.col(group_col) if group_col else F.lit("")
-        for r in ranked.groupBy(group.alias("g")).agg(F.count(F.lit(1)).alias("n")).collect():
-            totals[r["g"]] = int(r["n"])
-    return ranked
+    counts = (numbered.groupBy("_part", group.alias("_group"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("_local").alias("first")))
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_group", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("_offset"))
+    return (numbered.withColumn("_group", group).join(F.broadcast(offsets), ["_part", "_group"])
+            .withColumn(out_col, (F.col("_local") + F.col("_offset") + 1).cast("long"))
+            .select(*df.columns, out_col))
