@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, line_quality, ngram_model, packing, secret_scan, sharding, simhash, toxicity, vector_search
+from . import bpe, line_quality, ngram_model, packing, page_text, secret_scan, sharding, simhash, toxicity, vector_search
 from .batches import read_documents
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -63,15 +63,16 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def toxicity_classifier(spark: SparkSession, folder: str) -> toxicity.Classifier:
-    """A classifier fitted on the labels of two thirds of the documents."""
-    labels = read_documents(spark, folder, "labels").where(_fold(3) != 1)
-    return toxicity.fit(toxicity.labelled_sample(read_documents(spark, folder), labels))
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of two thirds of the documents."""
+    return read_documents(spark, folder, "labels").where(_fold(3) != 1)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score; those of the held-out third were not learned from."""
-    scored = toxicity.score(read_documents(spark, folder), toxicity_classifier(spark, folder))
+    documents = read_documents(spark, folder)
+    classifier = toxicity.fit(toxicity.labelled_sample(documents, training_labels(spark, folder)))
+    scored = toxicity.score(documents, classifier)
     return scored.withColumnRenamed("id", "doc_id").select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
@@ -86,3 +87,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     return vector_search.top_products(read_documents(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_documents(spark, folder, "pages")
+    found = page_text.extract(pages, page_text.fit(pages))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
