@@ -15,8 +15,8 @@ with the data.
 from __future__ import annotations
 
 import json
-import re
 from functools import lru_cache
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -30,14 +30,11 @@ from .batches import keyed_text, map_batches, slices
 # letters, digits or other signs with one leading space, then white space.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A space between two characters that are no white space always starts a word,
-# so a text without any other kind of space can be cut there beforehand.
-OTHER_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 NO_PAIR = 1 << 62
 # A worker remembers the ids of about twice so many words.
-REMEMBERED_WORDS = 300_000
-# Words up to this many bytes are merged together, so many at a time.
-FOREST_BYTES, FOREST_WORDS = 64, 16_384
+REMEMBERED_WORDS = 200_000
+# Words up to the largest width, in bytes, are merged together, so many at a time.
+FOREST_WIDTHS, FOREST_WORDS = (2, 4, 8, 16, 32, 64), 16_384
 
 
 def byte_letters() -> dict[str, int]:
@@ -91,10 +88,10 @@ class PairForest:
         at = np.searchsorted(self.codes, code)
         return np.where(self.codes[at] == code, self.ranks[at] * width + place, NO_PAIR)
 
-    def merge(self, words: list[bytes], width: int) -> list[bytes]:
+    def merge(self, words: list[bytes], sizes: np.ndarray, width: int) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit; no word is longer than ``width``, a power of two."""
-        m, sizes = len(words), np.fromiter(map(len, words), np.int64, len(words))
-        raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(m, width)
+        m = len(words)
+        raw = np.array(words, f"S{width}").view(np.uint8).reshape(m, width)
         places = np.arange(width)
         ids = np.full((m, width + 1), -1, np.int64)  # the last column stands for "no neighbour"
         ids[:, :width] = np.where(places < sizes[:, None], self.byte_ids[raw], -1)
@@ -194,50 +191,62 @@ class Encoder:
 
     def learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of distinct words, merged together by length."""
-        found, by_width = {}, {}
-        for word in words:
-            raw = word.encode()
-            if len(raw) > FOREST_BYTES:
-                found[word] = np.array(self.merge(raw), "<u4").tobytes()
-            else:
-                by_width.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append((word, raw))
-        for width, group in by_width.items():
+        names = list(words)
+        raw = [w.encode() for w in names]
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        found, shortest = {}, 0
+        for width in FOREST_WIDTHS:
+            group = np.flatnonzero((sizes > shortest) & (sizes <= width))
+            shortest = width
             for at in range(0, len(group), FOREST_WORDS):
-                part = group[at:at + FOREST_WORDS]
-                found.update(zip((w for w, _ in part),
-                                 self.forest.merge([raw for _, raw in part], width), strict=True))
+                part = group[at:at + FOREST_WORDS].tolist()
+                found.update(zip([names[i] for i in part],
+                                 self.forest.merge([raw[i] for i in part], sizes[part], width), strict=True))
+        for i in np.flatnonzero(sizes > shortest).tolist():
+            found[names[i]] = np.array(self.merge(raw[i]), "<u4").tobytes()
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
         parts = [self._parts(t) for t in texts]
-        used = set().union(*parts)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
-        missing = used - self.known.keys()
-        again = missing & self.older.keys()
-        self.known.update((p, self.older[p]) for p in again)
-        missing -= again
+        missing = set(filterfalse(self.known.__contains__, chain.from_iterable(parts)))
         if missing:
-            split = {p: [p] if p in self.special else WORDS.findall(p) for p in missing}
-            ids = self.learn(set().union(*split.values()) - self.special.keys())
-            ids |= {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
-            self.known.update((p, b"".join([ids[w] for w in words])) for p, words in split.items())
-        known = self.known.__getitem__
-        return [b"".join(map(known, p)) for p in parts]
+            if len(self.known) > REMEMBERED_WORDS:
+                self.older, self.known = self.known, {}
+                missing = set(chain.from_iterable(parts))
+            again = missing & self.older.keys()
+            self.known.update((p, self.older[p]) for p in again)
+            self._remember(missing - again)
+        known, found = self.known.__getitem__, []
+        for text, own in zip(texts, parts, strict=True):
+            try:
+                found.append(b"".join(map(known, own)))
+            except TypeError:  # a part that depends on its neighbours
+                words = WORDS.findall(text)
+                ids = self.learn(set(words))
+                found.append(b"".join([ids[w] for w in words]))
+        return found
 
     def _parts(self, text: str) -> list[str]:
-        """The text cut at places where a word starts in any case."""
+        """The text cut before every space; a part without its space starts with one instead."""
         if self.split_special and any(s in text for s in self.special):
-            return [p for part in self.split_special.split(text)
-                    for p in ([part] if part in self.special else self._plain_parts(part))]
-        return self._plain_parts(text)
-
-    @staticmethod
-    def _plain_parts(text: str) -> list[str]:
-        if OTHER_SPACE.search(text):
-            return WORDS.findall(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else WORDS.findall(text)
+            return [" " + part for part in self.split_special.split(text)]
+        first, *rest = text.split(" ")
+        return [" " + first, *rest]
+
+    def _remember(self, parts: set[str]) -> None:
+        split = {}
+        for part in parts:
+            if part[:1] == " ":
+                split[part] = [part[1:]] if part[1:] in self.special else WORDS.findall(part[1:])
+            elif part[:1].isspace() or not part:
+                self.known[part] = None  # white space after a space can belong to a longer run
+            else:
+                split[part] = WORDS.findall(" " + part)
+        ids = self.learn(set(chain.from_iterable(split.values())) - self.special.keys())
+        ids |= {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
+        self.known.update((p, ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]))
+                          for p, words in split.items())
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
