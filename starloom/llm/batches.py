@@ -48,6 +48,20 @@ def map_batches(df: DataFrame, schema: T.StructType | str,
     return df.mapInArrow(run, fields)
 
 
+def map_rows(df: DataFrame, schema: T.StructType | str, function: Callable[[dict], dict[str, object]]) -> DataFrame:
+    """Run ``function`` on one row after the other, for rows so large that a task should hold one at a time."""
+    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                columns = function(batch.slice(i, 1).to_pylist()[0])
+                yield pa.RecordBatch.from_arrays([_array(columns[f.name], f.type) for f in arrow], schema=arrow)
+
+    return df.mapInArrow(run, fields)
+
+
 def _array(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, type=kind)
 

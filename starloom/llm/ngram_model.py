@@ -10,7 +10,7 @@ its own words and word pairs need:
    totals;
 2. pairs: a shard adds up the pairs' counts and builds its part of the trie,
    whose levels are the contexts and, below each context, its successors with
-   quantised smoothed probabilities.  It answers with one byte for each pair.
+   quantised probabilities.  It answers with one byte for each pair.
 
 A frequent context's successors are dealt over several shards.  Both levels are
 monotone number sequences in Elias-Fano form (low bits plain, high bits unary) in
@@ -28,7 +28,7 @@ import math
 import mmap
 import tempfile
 from collections import defaultdict
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -41,20 +41,21 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..workspace import discard, write_table
-from .batches import map_batches
+from .batches import map_rows
 
 # Tokens of a block, and distinct words or pairs that a shard gets on average.
-BLOCK_TOKENS, SHARD_ENTRIES = 1_500_000, 1_500_000
+BLOCK_TOKENS, SHARD_ENTRIES = 1_000_000, 1_500_000
 # A context seen n times has about n ** GROWTH different successors, and so many
 # counts, times MASS, go to the words' own shares.
 MASS, GROWTH = 2.0, 0.85
 # Successors of one context go to at most so many shards.
 CONTEXT_PARTS = 16
-# Probabilities are stored as one byte: steps of this size in log10 from 1 down; 255 means "not seen".
-STEP, UNSEEN = 0.03, 255
+# A pair's probability is stored as one byte: steps of this size in log10 up from
+# that of a pair seen once; 255 means "not seen".
+STEP, UNSEEN = 0.05, 255
 END = 0  # hash of the end token; also the context of the first word
 
-BLOCK_FIELDS = "block long, ids array<long>, sizes binary, training binary, words binary, counts binary, tokens binary"
+BLOCK_FIELDS = "block long, ids array<long>, sizes binary, training binary, words binary, counts binary, n_tokens long, tokens binary"
 
 
 class EliasFano:
@@ -135,7 +136,13 @@ def _block(number: int, ids: list, texts: list[list[bytes]], training: list[bool
     counts = np.bincount(flat[counted], minlength=len(keys)).astype("<u4")
     return {"block": number, "ids": ids, "sizes": sizes.tobytes(),
             "training": np.array(training, np.uint8).tobytes(), "words": keys.astype("<u8").tobytes(),
-            "counts": counts.tobytes(), "tokens": flat.tobytes()}
+            "counts": counts.tobytes(), "n_tokens": len(flat),
+            "tokens": pa.compress(flat.tobytes(), codec="zstd", asbytes=True)}
+
+
+def _tokens(row: dict) -> np.ndarray:
+    raw = pa.decompress(row["tokens"], 4 * row["n_tokens"], codec="zstd")
+    return np.frombuffer(raw, "<u4").astype(np.int64)
 
 
 def blocks(documents: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
@@ -176,20 +183,14 @@ def _ranges(keys: np.ndarray, shards: int) -> list[int]:
 
 
 def _word_requests(stored: DataFrame, shards: int) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> dict:
-        out = {"shard": [], "block": [], "words": [], "counts": []}
-        for row in batch.to_pylist():
-            keys, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["counts"], "<u4")
-            cut = _ranges(keys, shards)
-            for s in range(shards):
-                if cut[s] < cut[s + 1]:
-                    out["shard"].append(s)
-                    out["block"].append(row["block"])
-                    out["words"].append(keys[cut[s]:cut[s + 1]].tobytes())
-                    out["counts"].append(counts[cut[s]:cut[s + 1]].tobytes())
-        return out
+    def run(row: dict) -> dict:
+        keys, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["counts"], "<u4")
+        cut = _ranges(keys, shards)
+        own = [(s, slice(cut[s], cut[s + 1])) for s in range(shards) if cut[s] < cut[s + 1]]
+        return {"shard": [s for s, _ in own], "block": [row["block"]] * len(own),
+                "words": [keys[at].tobytes() for _, at in own], "counts": [counts[at].tobytes() for _, at in own]}
 
-    return map_batches(stored.select("block", "words", "counts"), "shard int, block long, words binary, counts binary", run)
+    return map_rows(stored.select("block", "words", "counts"), "shard int, block long, words binary, counts binary", run)
 
 
 def _count_words(group: pd.DataFrame) -> pd.DataFrame:
@@ -212,60 +213,56 @@ def _joined(answers: list[dict], kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(a["answer"] for a in answers), kind)
 
 
-def _pairs(row: dict, totals: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
-    """A block's distinct pairs in shard order, and for each token the place of its pair.
+def _pairs(row: dict, shards: int) -> tuple[np.ndarray, ...]:
+    """A block's distinct pairs in shard order: shard, context hash, successor code, training count.
 
-    Returns shard, context hash, successor code, training count, context count and place.
+    The last two items are each token's context and the place of its pair.
     """
-    tokens, keys = np.frombuffer(row["tokens"], "<u4").astype(np.int64), np.frombuffer(row["words"], "<u8")
+    tokens, keys = _tokens(row), np.frombuffer(row["words"], "<u8")
     context = np.append(0, tokens[:-1])  # the end of the text before is the context of a first word
     pairs, where = np.unique(context * len(keys) + tokens, return_inverse=True)
     known = np.repeat(np.frombuffer(row["training"], np.uint8).astype(bool), np.frombuffer(row["sizes"], "<u4"))
     counts = np.bincount(where[known], minlength=len(pairs))
     left, right = np.divmod(pairs, len(keys))
     code = keys[right] >> np.uint64(32)
-    shard = ((keys[left] >> np.uint64(8)) + (code % np.uint64(CONTEXT_PARTS))) % np.uint64(shards)
+    shard = (((keys[left] >> np.uint64(8)) + (code % np.uint64(CONTEXT_PARTS))) % np.uint64(shards)).astype(np.int32)
     order = np.lexsort((code, keys[left], shard))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    return (shard[order].astype(np.int64), keys[left][order], code[order], counts[order], totals[left][order], place[where])
+    return shard[order], keys[left[order]], code[order], counts[order], context, place[where]
 
 
 def _pair_requests(stored: DataFrame, shards: int) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> dict:
-        out = {n: [] for n in ("shard", "block", "contexts", "degrees", "totals", "successors", "counts")}
-        for row in batch.to_pylist():
-            shard, context, code, counts, totals, _ = _pairs(row, _joined(row["totals"], "<i8"), shards)
-            cut = np.searchsorted(shard, np.arange(shards + 1)).tolist()
-            for s in range(shards):
-                at = slice(cut[s], cut[s + 1])
-                if cut[s] < cut[s + 1]:
-                    own, first, degrees = np.unique(context[at], return_index=True, return_counts=True)
-                    for name, value in (("shard", s), ("block", row["block"]), ("contexts", own.tobytes()),
-                                        ("degrees", degrees.astype("<u4").tobytes()),
-                                        ("totals", totals[at][first].astype("<i8").tobytes()),
-                                        ("successors", code[at].astype("<u4").tobytes()),
-                                        ("counts", counts[at].astype("<u4").tobytes())):
-                        out[name].append(value)
+    def run(row: dict) -> dict:
+        out = {n: [] for n in ("shard", "block", "contexts", "degrees", "successors", "counts")}
+        shard, context, code, counts, *_ = _pairs(row, shards)
+        cut = np.searchsorted(shard, np.arange(shards + 1)).tolist()
+        for s in range(shards):
+            at = slice(cut[s], cut[s + 1])
+            if cut[s] < cut[s + 1]:
+                own, degrees = np.unique(context[at], return_counts=True)
+                for name, value in (("shard", s), ("block", row["block"]), ("contexts", own.tobytes()),
+                                    ("degrees", degrees.astype("<u4").tobytes()),
+                                    ("successors", code[at].astype("<u4").tobytes()),
+                                    ("counts", counts[at].astype("<u4").tobytes())):
+                    out[name].append(value)
         return out
 
-    return map_batches(stored, "shard int, block long, contexts binary, degrees binary, totals binary, successors binary, counts binary", run)
+    return map_rows(stored, "shard int, block long, contexts binary, degrees binary, successors binary, counts binary", run)
 
 
 def _score_pairs(group: pd.DataFrame) -> pd.DataFrame:
     """Build the shard's part of the trie from all blocks' counts and look up every block's pairs."""
     read = {n: [np.frombuffer(b, kind) for b in group[n]] for n, kind in
-            (("contexts", "<u8"), ("degrees", "<u4"), ("totals", "<i8"), ("successors", "<u4"), ("counts", "<u4"))}
-    contexts, first, where = np.unique(np.concatenate(read["contexts"]), return_index=True, return_inverse=True)
-    totals = np.concatenate(read["totals"])[first]
+            (("contexts", "<u8"), ("degrees", "<u4"), ("successors", "<u4"), ("counts", "<u4"))}
+    contexts, where = np.unique(np.concatenate(read["contexts"]), return_inverse=True)
     rank = np.repeat(where, np.concatenate(read["degrees"])).astype(np.uint64)
     pairs, place = np.unique(rank << np.uint64(32) | np.concatenate(read["successors"]), return_inverse=True)
     counts = np.bincount(place, np.concatenate(read["counts"]), len(pairs))
-    owner = (pairs >> np.uint64(32)).astype(np.int64)
-    with np.errstate(divide="ignore"):
-        steps = np.ceil(-np.log10(counts / (totals + own_mass(totals))[owner]) / STEP)
-    codes = np.where(counts > 0, np.minimum(steps, UNSEEN - 1), UNSEEN).astype(np.uint8)
-    trie = Trie(contexts, np.searchsorted(owner, np.arange(len(contexts) + 1)), pairs & np.uint64(0xFFFFFFFF), codes)
+    steps = np.minimum(np.floor(np.log10(np.maximum(counts, 1)) / STEP + 1e-9), UNSEEN - 1)
+    codes = np.where(counts > 0, steps, UNSEEN).astype(np.uint8)
+    starts = np.searchsorted((pairs >> np.uint64(32)).astype(np.int64), np.arange(len(contexts) + 1))
+    trie = Trie(contexts, starts, pairs & np.uint64(0xFFFFFFFF), codes)
     found = [trie.find(c, d, s).tobytes() for c, d, s in zip(read["contexts"], read["degrees"], read["successors"], strict=True)]
     trie.close()
     return pd.DataFrame({"block": group["block"], "shard": group["shard"], "answer": found})
@@ -282,41 +279,35 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
     spark = documents.sparkSession
     made = [write_table(blocks(documents, id_col, text_col, training), "blocks")]
     stored = spark.read.parquet(made[0])
-    size = stored.agg(F.sum(F.octet_length("words") / 8), F.sum(F.octet_length("tokens") / 4)).first()
+    size = stored.agg(F.sum(F.octet_length("words") / 8), F.sum("n_tokens")).first()
     word_shards, pair_shards = (max(1, math.ceil((s or 0) / SHARD_ENTRIES)) for s in size)
     made.append(write_table(_word_requests(stored, word_shards).groupBy("shard").applyInPandas(
         _count_words, "block long, shard int, answer binary, tokens long, known long, once long"), "word-counts"))
+    made.append(write_table(_pair_requests(stored, pair_shards).groupBy("shard").applyInPandas(
+        _score_pairs, "block long, shard int, answer binary"), "pair-scores"))
     counted = spark.read.parquet(made[1])
     total, known, once = (int(x or 0) for x in counted.agg(F.sum("tokens"), F.sum("known"), F.sum("once")).first())
-    asked = stored.join(_answers(counted, "totals"), "block")
-    made.append(write_table(_pair_requests(asked, pair_shards).groupBy("shard").applyInPandas(
-        _score_pairs, "block long, shard int, answer binary"), "pair-scores"))
-    answered = asked.join(_answers(spark.read.parquet(made[2]), "codes"), "block")
+    answered = (stored.join(_answers(counted, "totals"), "block")
+                .join(_answers(spark.read.parquet(made[2]), "codes"), "block"))
     unknown = max(once, 1) / (total + 1)  # share of new words to expect
     smallest = total + known + 1
 
-    def run(batch: pa.RecordBatch) -> dict:
-        out = {n: [] for n in ("id", "n_tokens", "n_known", "train_tokens", "base_score", "score")}
-        for row in batch.to_pylist():
-            totals = _joined(row["totals"], "<i8")
-            *_, context_total, place = _pairs(row, totals, pair_shards)
-            tokens, sizes = np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["sizes"], "<u4").astype(np.int64)
-            counts, seen = totals[tokens], context_total[place]
-            weight = own_mass(seen) / (seen + own_mass(seen))
-            alone = np.where(counts > 0, counts * (1 - unknown) / max(total, 1), unknown)
-            code = _joined(row["codes"], np.uint8)[place]
-            after = np.where(code == UNSEEN, 0.0, 10.0 ** (-STEP * code))
-            starts = np.cumsum(sizes) - sizes
-            out["id"].append(row["ids"])
-            out["n_tokens"].append(sizes)
-            out["n_known"].append(np.add.reduceat((counts > 0).astype(np.int64), starts))
-            out["train_tokens"].append(np.full(len(sizes), total))
-            out["base_score"].append(np.add.reduceat(np.log10((counts + 1) / smallest), starts))
-            out["score"].append(np.add.reduceat(np.log10(after + weight * alone), starts))
-        ids = list(chain.from_iterable(out.pop("id")))
-        return {"id": ids} | {n: np.concatenate(v) for n, v in out.items()}
-
-    scored = write_table(map_batches(
+    def run(row: dict) -> dict:
+        totals = _joined(row["totals"], "<i8")
+        *_, context, place = _pairs(row, pair_shards)
+        sizes = np.frombuffer(row["sizes"], "<u4").astype(np.int64)
+        counts, seen = totals[_tokens(row)], totals[context]
+        alone = np.where(counts > 0, counts * (1 - unknown) / max(total, 1), unknown)
+        code = _joined(row["codes"], np.uint8)[place]
+        together = np.where(code == UNSEEN, 0.0, 10.0 ** (STEP * code))
+        mass = own_mass(seen)
+        starts = np.cumsum(sizes) - sizes
+        return {"id": row["ids"], "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(sizes), total),
+                "base_score": np.add.reduceat(np.log10((counts + 1) / smallest), starts),
+                "score": np.add.reduceat(np.log10((together + mass * alone) / (seen + mass)), starts)}
+
+    scored = write_table(map_rows(
         answered, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double", run), "scores")
     for path in made:
         discard(spark, path)

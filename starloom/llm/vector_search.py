@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import materialize
-from .batches import map_batches
+from .batches import map_batches, map_rows
 
 BUCKET_VECTORS, BLOCK_QUERIES = 4096, 256
 # From this cosine on, coordinates prune more than they cost; so many are compared.
@@ -114,11 +114,11 @@ def _best(row: dict, k: int) -> list[tuple[int, int, int]]:
 
 
 def _search(pairs: DataFrame, k: int) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> dict:
-        found = [hit for i in range(batch.num_rows) for hit in _best(batch.slice(i, 1).to_pylist()[0], k)]
+    def run(pair: dict) -> dict:
+        found = _best(pair, k)
         return {n: [hit[i] for hit in found] for i, n in enumerate(("query_id", "vec_id", "score"))}
 
-    return map_batches(pairs, "query_id long, vec_id long, score long", run)
+    return map_rows(pairs, "query_id long, vec_id long, score long", run)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
