@@ -32,20 +32,19 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
-# Extra fields our own producer adds; decoded when present.
-EXTRA_FIELDS = [("seq", T.LongType())]
+# A JSON number, or text holding one; Spark's casts also take forms like 1d and 0x1p3.
+NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
-def _text_schema(extra: bool) -> T.StructType:
-    fields = MESSAGE_FIELDS + (EXTRA_FIELDS if extra else [])
-    inner = T.StructType([T.StructField(n, T.StringType()) for n, _ in fields])
+def _text_schema() -> T.StructType:
+    inner = T.StructType([T.StructField(n, T.StringType()) for n, _ in MESSAGE_FIELDS])
     return T.StructType([T.StructField("v", inner), T.StructField("_corrupt", T.StringType())])
 
 
 def message_validity(value: Column) -> tuple[Column, Column]:
     """(valid flag, parsed text struct) of a binary message value."""
     text = value.cast("string")
-    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _text_schema(True),
+    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _text_schema(),
                          STRICT_JSON)
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     valid = (value.isNotNull() & F.coalesce(single, F.lit(False))
@@ -54,7 +53,7 @@ def message_validity(value: Column) -> tuple[Column, Column]:
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Valid messages with the 50 declared fields typed, plus ``seq`` if carried.
+    """Valid messages with the 50 declared fields typed.
 
     ``keep`` lists record columns carried through (default: key, topic,
     partition, offset, timestamp).  Invalid messages are dropped; use
@@ -67,7 +66,7 @@ def decode_flagged(flagged: DataFrame, keep: list[str] | None = None) -> DataFra
     """:func:`decode_messages` over records already flagged by :func:`with_validity`."""
     keep = keep if keep is not None else ["key", "topic", "partition", "offset", "timestamp"]
     valid = flagged.where(F.col("_valid"))
-    typed = [_typed(F.col("_msg")[n], t).alias(n) for n, t in MESSAGE_FIELDS + EXTRA_FIELDS]
+    typed = [_typed(F.col("_msg")[n], t).alias(n) for n, t in MESSAGE_FIELDS]
     return valid.select(*keep, *typed)
 
 
@@ -79,7 +78,7 @@ def with_validity(records: DataFrame) -> DataFrame:
 def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
-    return text.try_cast(dtype)
+    return F.when(text.rlike(NUMBER), text.try_cast(dtype))
 
 
 def encode_message(columns: list[str]) -> Column:

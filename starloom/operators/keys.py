@@ -12,20 +12,19 @@ counter of a sequential loader, but is computed with set operations:
   other key;
 * the events of all dimensions are ranked together by :func:`global_rank`, with
   no single-task sort;
-* lines look their ids up per dimension with a join that is broadcast only when
-  that dimension's key map is within the row limit, and otherwise shuffled with
-  adaptive skew handling.  Blank lines take 0 without a lookup.
+* lines look their ids up per dimension with a join that adaptive execution
+  plans from the measured sizes and splits where a key is frequent.  Blank and
+  missing keys match nothing, so each such line joins under a value of its own
+  and they do not meet in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_limit
 from .ordering import global_rank
 
 
@@ -74,8 +73,7 @@ def assign_keys(lines: DataFrame, seq_col: str, specs: list[KeySpec],
     """
     spark = lines.sparkSession
     eligible = eligible if eligible is not None else F.lit(True)
-    keyed = lines.select("*", *[F.when(eligible, s.key).alias(_nk(s)) for s in specs]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = lines.select("*", *[F.when(eligible, s.key).alias(_nk(s)) for s in specs])
 
     long = keyed.select(F.col(seq_col).alias("seq"), F.inline(F.array(*[
         F.struct(F.lit(s.dimension).alias("dimension"), F.col(_nk(s)).alias("nk"),
@@ -89,9 +87,7 @@ def assign_keys(lines: DataFrame, seq_col: str, specs: list[KeySpec],
     firsts = candidates.groupBy("dimension", "nk").agg(F.min("seq").alias("ev_seq"))
     blanks = long.where(F.col("blank")).select(
         "dimension", F.lit(None).cast("string").alias("nk"), F.col("seq").alias("ev_seq"))
-    events = {}
-    ranked = global_rank(firsts.unionByName(blanks), ["ev_seq"], "ev_no", group_col="dimension",
-                         totals=events)
+    ranked = global_rank(firsts.unionByName(blanks), ["ev_seq"], "ev_no", group_col="dimension")
 
     start_rows = {s.dimension: 0 for s in specs}
     if counters is not None:
@@ -103,28 +99,23 @@ def assign_keys(lines: DataFrame, seq_col: str, specs: list[KeySpec],
 
     new_keys = (ranked.where(F.col("nk").isNotNull())
                 .select("dimension", F.col("nk").alias("natural_key"), "id"))
-    # The d-th dimension's events are numbered 1..events[d], so its counter
-    # ends at start + events[d]; the event count also bounds its key map.
-    counters_out = spark.createDataFrame(
-        [(d, v + int(events.get(d, 0))) for d, v in start_rows.items()],
-        "dimension string, counter long")
+    # A dimension's counter ends where its last event's number does.
+    started = spark.createDataFrame(list(start_rows.items()), "dimension string, start long")
+    counters_out = (started.join(ranked.groupBy("dimension").agg(F.max("id").alias("last")), "dimension", "left")
+                    .select("dimension", F.coalesce("last", "start").alias("counter")))
 
-    sizes = {d: int(n) for d, n in events.items()}
     maps = new_keys
     if registry is not None:
         maps = maps.unionByName(registry.select("dimension", "natural_key", F.col("id").cast("long")))
-        for r in registry.groupBy("dimension").count().collect():
-            sizes[r["dimension"]] = sizes.get(r["dimension"], 0) + int(r["count"])
-    limit = broadcast_limit(lines)
 
     out = keyed
     for s in specs:
-        m = maps.where(F.col("dimension") == s.dimension).select(
-            F.col("natural_key").alias(_nk(s)), F.col("id").alias(f"_id_{s.dimension}"))
-        if sizes.get(s.dimension, 0) <= limit:
-            m = F.broadcast(m)
-        out = out.join(m, _nk(s), "left")
         blank = F.lit(s.blank_is_zero) & (F.col(_nk(s)) == "")
+        m = maps.where(F.col("dimension") == s.dimension).select(
+            F.col("natural_key").alias("_key"), F.col("id").alias(f"_id_{s.dimension}"))
+        alone = F.concat(F.lit("\0"), F.col(seq_col).cast("string"))
+        out = out.withColumn("_key", F.when(F.col(_nk(s)).isNull() | blank, alone).otherwise(F.col(_nk(s))))
+        out = out.join(m, "_key", "left").drop("_key")
         out = out.withColumn(s.id_column, F.when(blank, F.lit(0).cast("long"))
                              .otherwise(F.col(f"_id_{s.dimension}")))
         out = out.drop(f"_id_{s.dimension}")

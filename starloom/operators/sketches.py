@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import materialize
+
 # Ship this module's functions to Python workers by value, so workers need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,11 +39,14 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 
 def _summarise(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, rows = pd.Series(dtype="int64"), 0
         for pdf in batches:
+            rows += len(pdf)
             batch = pdf["k"].value_counts(dropna=False)
             summary = _prune(summary.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"k": summary.index.astype(object), "c": summary.values})
+        # The task's row count travels with its first counter.
+        yield pd.DataFrame({"k": summary.index.astype(object), "c": summary.values,
+                            "rows": [rows] * (len(summary) > 0) + [0] * (len(summary) - 1)})
     return run
 
 
@@ -52,10 +57,10 @@ def misra_gries_top(df: DataFrame, key_col: str, capacity: int, min_share: float
     count and at most N/(capacity+1) below it).
     """
     keys = df.select(F.col(key_col).alias("k"))
-    partial = keys.mapInPandas(_summarise(capacity), "k string, c long")
+    partial = materialize(keys.mapInPandas(_summarise(capacity), "k string, c long, rows long"), "counters")
     merged = partial.groupBy("k").agg(F.sum("c").alias("c"))
     top = merged.orderBy(F.col("c").desc()).limit(capacity + 1).collect()
     cut = top[capacity]["c"] if len(top) > capacity else 0
-    total = keys.count()
+    total = partial.agg(F.sum("rows")).first()[0] or 0
     return (merged.select("k", (F.col("c") - F.lit(cut)).alias("est"))
             .where(F.col("est") >= F.lit(min_share * total)))

@@ -22,7 +22,6 @@ from ..functions.messages import encode_message
 from ..functions.numbers import coerce_double, coerce_int, first_bad_field
 from ..functions.text import composite_key, norm
 from ..model import (BUSINESS_FIELDS, DATE_FIELDS, DOUBLE_FIELDS, INT_FIELDS, NUMBER_FIELDS)
-from ..operators.joins import lookup_join
 from ..operators.keys import KeyAssignment, KeySpec, assign_keys
 from ..operators.ordering import global_rank
 from ..sources.lines import matching_lines, read_line_table
@@ -52,22 +51,24 @@ def entity_key_specs() -> list[KeySpec]:
             for d, c in ENTITY_ID_COLUMNS.items()]
 
 
-def line_facts(matching: DataFrame) -> DataFrame:
+def line_facts(matching: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
     """The narrow per-line inputs of the producer's decisions.
 
     Only these columns are ordered, grouped and joined; the 45 wide text fields
-    are joined back once at the end, so no wide row is ever cached.
+    are joined back once at the end.  ``dimensions`` names the keys that are
+    needed, by default all.
     """
     return matching.select(
         "src_file", "row_no",
         first_bad_field(NUMBER_FIELDS).alias("line_bad_field"),
-        *[k.alias(f"nk_{d}") for d, k in natural_keys().items()],
+        *[k.alias(f"nk_{d}") for d, k in natural_keys().items()
+          if dimensions is None or d in dimensions],
         iso_text(parse_us_date("sale_date")).alias("nk_date"))
 
 
-def ordered_lines(lines: DataFrame) -> DataFrame:
+def ordered_lines(lines: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
     """Matching lines' narrow facts with ``seq``, the 1-based global ingest position."""
-    return global_rank(line_facts(matching_lines(lines)), ["src_file", "row_no"], "seq")
+    return global_rank(line_facts(matching_lines(lines), dimensions), ["src_file", "row_no"], "seq")
 
 
 def with_line_status(ordered: DataFrame) -> DataFrame:
@@ -75,36 +76,40 @@ def with_line_status(ordered: DataFrame) -> DataFrame:
 
     A file's first line with a bad field is 'bad', earlier lines 'kept', later
     lines 'skipped'.  The per-file minimum is one row per file and is combined
-    on the map side, so one huge file does not make one huge task.
+    on the map side, so one huge file does not make one huge task; no global
+    order of the lines is needed.
     """
     first_bad = (ordered.where(F.col("line_bad_field").isNotNull())
-                 .groupBy("src_file").agg(F.min("seq").alias("_bad_seq")))
-    joined = lookup_join(ordered, first_bad, "src_file", "left")
-    status = (F.when(F.col("_bad_seq").isNull() | (F.col("seq") < F.col("_bad_seq")), "kept")
-              .when(F.col("seq") == F.col("_bad_seq"), "bad")
+                 .groupBy("src_file").agg(F.min("row_no").alias("_bad_row")))
+    joined = ordered.join(first_bad, "src_file", "left")
+    status = (F.when(F.col("_bad_row").isNull() | (F.col("row_no") < F.col("_bad_row")), "kept")
+              .when(F.col("row_no") == F.col("_bad_row"), "bad")
               .otherwise("skipped"))
     return (joined.withColumn("status", status)
             .withColumn("bad_field", F.when(F.col("status") == "bad", F.col("line_bad_field")))
-            .drop("line_bad_field", "_bad_seq"))
+            .drop("line_bad_field", "_bad_row"))
 
 
 def assign_line_keys(status_lines: DataFrame, registry: DataFrame | None = None,
-                     counters: DataFrame | None = None) -> KeyAssignment:
+                     counters: DataFrame | None = None,
+                     dimensions: list[str] | None = None) -> KeyAssignment:
     """Entity ids over kept and bad lines and date ids over kept lines, in one pass.
 
     The result's ``lines`` are all matching lines with the five entity ids
-    (NULL on skipped lines) and ``date_id`` (kept lines with a valid sale date).
+    (NULL on skipped lines) and ``date_id`` (kept lines with a valid sale date),
+    or only those of ``dimensions``.
     """
     kept_date = F.when(F.col("status") == "kept", F.col("nk_date"))
     specs = entity_key_specs() + [KeySpec("date", kept_date, False, "date_id")]
+    specs = [s for s in specs if dimensions is None or s.dimension in dimensions]
     return assign_keys(status_lines, "seq", specs, registry, counters,
                        eligible=F.col("status") != "skipped")
 
 
 def line_keys(lines: DataFrame, registry: DataFrame | None = None,
-              counters: DataFrame | None = None) -> KeyAssignment:
+              counters: DataFrame | None = None, dimensions: list[str] | None = None) -> KeyAssignment:
     """Order, isolate and key the raw line table; narrow result."""
-    return assign_line_keys(with_line_status(ordered_lines(lines)), registry, counters)
+    return assign_line_keys(with_line_status(ordered_lines(lines, dimensions)), registry, counters, dimensions)
 
 
 def cleansed_columns() -> list[F.Column]:
@@ -155,6 +160,6 @@ def published_records(keyed: DataFrame) -> DataFrame:
                        *cleansed_columns())
     fields = text + list(ENTITY_ID_COLUMNS.values()) + [
         "sale_date_sql", "product_release_date_sql", "product_expiry_date_sql"] + \
-        DOUBLE_FIELDS + INT_FIELDS + ["seq"]
+        DOUBLE_FIELDS + INT_FIELDS
     return body.select(F.encode(F.coalesce("supplier_email", F.lit("")), "UTF-8").alias("key"),
                        encode_message(fields).alias("value"), "seq")

@@ -15,15 +15,16 @@ from .ingest import keyed_lines
 from .star import build_star
 
 HORIZON_DAYS = 30
-HISTORY_WEEKS = 8
+# A day so many days ago counts half as much as the last one.
+HALF_LIFE_DAYS = 56
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast per product category for the 30 days after the last sale date.
 
     Method: seasonal weekday mean.  Each category's daily revenue (days without
-    sales count as 0) over the last eight weeks before the last sale date is
-    averaged per weekday; a future day's forecast is its weekday's mean, and
+    sales count as 0) over its whole history is averaged per weekday, recent
+    days weighing more; a future day's forecast is its weekday's mean, and
     ``low``/``high`` are that mean minus/plus one standard deviation (floored
     at 0).  ``history_days`` is the number of days the mean is built on.
     """
@@ -36,14 +37,16 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(
             [], "category string, forecast_date date, revenue double, low double, high double, "
                 "history_days long")
-    start = F.date_sub(F.lit(last), 7 * HISTORY_WEEKS - 1)
-    daily = (facts.where(F.col("sale_date") >= start)
-             .groupBy("category", "sale_date").agg(F.sum("total_price").cast("double").alias("rev")))
+    start = F.lit(facts.agg(F.min("sale_date")).first()[0])
+    daily = (facts.groupBy("category", "sale_date").agg(F.sum("total_price").cast("double").alias("rev")))
     categories = facts.select("category").distinct()
     days = categories.select("category", F.explode(F.sequence(start, F.lit(last))).alias("sale_date"))
     filled = days.join(daily, ["category", "sale_date"], "left").fillna(0.0, ["rev"])
-    by_weekday = filled.groupBy("category", F.dayofweek("sale_date").alias("dow")).agg(
-        F.avg("rev").alias("mean"), F.coalesce(F.stddev("rev"), F.lit(0.0)).alias("sd"),
+    weighted = filled.withColumn("w", F.pow(F.lit(0.5), F.datediff(F.lit(last), "sale_date") / HALF_LIFE_DAYS))
+    mean = F.sum(F.col("w") * F.col("rev")) / F.sum("w")
+    square = F.sum(F.col("w") * F.col("rev") * F.col("rev")) / F.sum("w")
+    by_weekday = weighted.groupBy("category", F.dayofweek("sale_date").alias("dow")).agg(
+        mean.alias("mean"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("sd"),
         F.count(F.lit(1)).alias("history_days"))
     future = categories.select("category", F.explode(F.sequence(
         F.date_add(F.lit(last), 1), F.date_add(F.lit(last), HORIZON_DAYS))).alias("forecast_date"))

@@ -20,7 +20,7 @@ from ..operators.ordering import global_rank
 from ..sources.lines import is_matching_file, matching_lines, read_table
 from ..sinks.kafka import publish_files, publish_kafka
 from ..workspace import materialize, new_folder
-from .ingest import (ENTITY_ID_COLUMNS, assign_line_keys, enriched_messages, line_facts_columns,
+from .ingest import (ENTITY_ID_COLUMNS, assign_line_keys, enriched_messages, line_facts, line_facts_columns,
                      line_keys, load_lines, ordered_lines, published_records, with_line_status)
 
 EMAIL_COLUMNS = ["customer_email", "seller_email", "supplier_email"]
@@ -39,7 +39,7 @@ def ingest_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_error_isolation(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every matching line: kept, bad (the file's first bad number) or skipped."""
-    status = with_line_status(ordered_lines(load_lines(spark, folder)))
+    status = with_line_status(line_facts(matching_lines(load_lines(spark, folder)), []))
     return status.select("src_file", "row_no", "status", "bad_field")
 
 
@@ -104,7 +104,7 @@ def coerce_int_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _entity_keys(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
     col = ENTITY_ID_COLUMNS[dimension]
-    lines = line_keys(load_lines(spark, folder)).lines
+    lines = line_keys(load_lines(spark, folder), dimensions=[dimension]).lines
     return lines.where(F.col("status") != "skipped").select("src_file", "row_no", col)
 
 
@@ -135,7 +135,7 @@ def store_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense first-seen id of the valid sale date of every kept line."""
-    lines = line_keys(load_lines(spark, folder)).lines
+    lines = line_keys(load_lines(spark, folder), dimensions=["date"]).lines
     return lines.where(F.col("status") == "kept").select("src_file", "row_no", "date_id")
 
 
@@ -143,11 +143,8 @@ def per_file_counts(status: DataFrame) -> DataFrame:
     """Per file: its rank by name, kept lines, and whether it was read to its end."""
     per_file = status.groupBy("src_file").agg(
         F.sum(F.when(F.col("status") == "kept", 1).otherwise(0)).cast("long").alias("lines_emitted"),
-        F.max(F.when(F.col("status") == "bad", 1).otherwise(0)).alias("_cut"),
-        F.min("seq").alias("_first_seq"))
-    # Files are ranked by their first line's position; file names order the lines,
-    # so this is the code-point order of names, computed without a global sort.
-    ranked = global_rank(per_file, ["_first_seq"], "file_rank")
+        F.max(F.when(F.col("status") == "bad", 1).otherwise(0)).alias("_cut"))
+    ranked = global_rank(per_file, ["src_file"], "file_rank")
     return ranked.select(
         "src_file", F.col("file_rank").cast("int"), "lines_emitted",
         (F.col("_cut") == 0).alias("completed"),
@@ -156,12 +153,12 @@ def per_file_counts(status: DataFrame) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per matching file: rank, kept lines, and whether it was read to its end."""
-    return per_file_counts(with_line_status(ordered_lines(load_lines(spark, folder))))
+    return per_file_counts(with_line_status(line_facts(matching_lines(load_lines(spark, folder)), [])))
 
 
 def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """For each customer id, the kept line that last wrote its row."""
-    lines = line_keys(load_lines(spark, folder)).lines.where(F.col("status") == "kept")
+    lines = line_keys(load_lines(spark, folder), dimensions=["customer"]).lines.where(F.col("status") == "kept")
     last = lines.groupBy("customer_id").agg(
         F.max_by(F.struct("src_file", "row_no"), F.col("seq")).alias("w"))
     return last.select("customer_id", "w.src_file", "w.row_no")
@@ -229,6 +226,6 @@ def incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the producer does not publish: each file's bad line and the lines after it."""
-    status = with_line_status(ordered_lines(load_lines(spark, folder)))
+    status = with_line_status(ordered_lines(load_lines(spark, folder), []))
     return status.where(F.col("status") != "kept").select(
         "src_file", "row_no", "seq", "status", "bad_field")

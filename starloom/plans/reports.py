@@ -149,7 +149,7 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     per = f.groupBy("customer_id").agg(
         F.datediff(F.lit(latest), F.max("sale_date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_price").cast(REVENUE).alias("monetary"))
+        F.coalesce(F.sum("total_price"), F.lit(0)).cast(REVENUE).alias("monetary"))
     scored = _scores(per, [("recency_days", "r_score", True), ("frequency", "f_score", False),
                            ("monetary", "m_score", False)])
     return scored.select("customer_id", "recency_days", "frequency", "monetary",

@@ -21,10 +21,8 @@ from ..workspace import materialize
 from ..sources.lines import read_table
 from ..sources.topic import read_topic_table
 
-# Arrival order of messages: create time, then partition, then offset.  Messages
-# from our own producer also carry their line position ``seq``, which comes first
-# (it is NULL, and so neutral, for messages without it).
-ARRIVAL = ["seq", "timestamp", "partition", "offset"]
+# Arrival order of messages.
+ARRIVAL = ["timestamp", "partition", "offset"]
 
 
 def record_where() -> F.Column:

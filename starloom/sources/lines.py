@@ -20,20 +20,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder``."""
-    return spread(spark.read.parquet(table_path(folder, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one unsplittable row group is read by one task, and
-    every expression above the scan would run single-threaded.  Large tables
-    have enough splits already and are left alone, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_line_table(spark: SparkSession, folder: str, name: str = "sale_csv_rows") -> DataFrame:

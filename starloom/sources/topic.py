@@ -9,13 +9,13 @@ stream over that folder behaves like the topic for offline loads and replays.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import DEFAULT_TOPIC, TOPIC_RECORD_SCHEMA
-from .lines import read_table
+from .files import is_folder
+from .lines import read_table, table_path
 
 
 # Session setting bounding the files each micro-batch takes from a file-backed topic.
@@ -45,12 +45,12 @@ def read_topic_table(spark: SparkSession, folder: str, name: str = "topic_record
     return read_table(spark, folder, name).where(F.col("topic") == topic)
 
 
-def folder_source(folder: str, name: str = "topic_records", topic: str = DEFAULT_TOPIC,
+def folder_source(spark: SparkSession, folder: str, name: str = "topic_records", topic: str = DEFAULT_TOPIC,
                   files_per_trigger: int | None = None) -> TopicSource:
     """The topic stored as ``<folder>/<name>.parquet``: one file, or a folder of files."""
-    table = Path(folder) / f"{name}.parquet"
-    if table.is_dir():
-        return TopicSource(topic=topic, path=str(table), files_per_trigger=files_per_trigger)
+    table = table_path(folder, name)
+    if is_folder(spark, table):
+        return TopicSource(topic=topic, path=table, files_per_trigger=files_per_trigger)
     return TopicSource(topic=topic, path=folder, file_glob=f"{name}.parquet",
                        files_per_trigger=files_per_trigger)
 

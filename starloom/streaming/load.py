@@ -24,7 +24,6 @@ from ..functions.messages import decode_flagged, with_validity
 from ..model import DIMENSIONS, Dimension
 from ..plans.topic import ARRIVAL, constraint_violations, dimension_rows
 from ..sinks.tables import path_exists
-from ..sources.lines import spread
 from ..sources.topic import TopicSource, folder_source, topic_stream
 from ..workspace import new_folder
 
@@ -115,7 +114,7 @@ class LoadSettings:
 def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
                 settings: LoadSettings) -> None:
     """Decode one micro-batch and upsert it into the five dimension tables."""
-    records = with_validity(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    records = with_validity(batch).persist(StorageLevel.MEMORY_AND_DISK)
     decoded = decode_flagged(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = records.agg(F.count(F.lit(1)).alias("records"),
@@ -167,7 +166,7 @@ def read_dimensions(spark: SparkSession, target: str, with_stamp: bool = False)
 def loaded_dimensions(spark: SparkSession, folder: str, with_stamp: bool = False) -> dict[str, DataFrame]:
     """Run the streaming load over the folder's topic table and return the five tables."""
     target = new_folder(spark, "dims")
-    run_load(spark, folder_source(folder), target, f"{target}/_checkpoint")
+    run_load(spark, folder_source(spark, folder), target, f"{target}/_checkpoint")
     return read_dimensions(spark, target, with_stamp)
 
 
@@ -237,7 +236,7 @@ def stream_restart_resume(spark: SparkSession, folder: str, stops: int = 2) -> D
     """
     target = new_folder(spark, "dims")
     checkpoint = f"{target}/_checkpoint"
-    source = folder_source(folder, files_per_trigger=1)
+    source = folder_source(spark, folder, files_per_trigger=1)
     for _ in range(stops):
         try:
             run_load(spark, source, target, checkpoint, LoadSettings(stop_after_batches=1))
@@ -251,7 +250,7 @@ def stream_restart_resume(spark: SparkSession, folder: str, stops: int = 2) -> D
 def stream_replay_earliest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the topic twice into the same tables, the second time with a fresh checkpoint."""
     target = new_folder(spark, "dims")
-    source = folder_source(folder)
+    source = folder_source(spark, folder)
     run_load(spark, source, target, f"{target}/_checkpoint_first")
     run_load(spark, source, target, f"{target}/_checkpoint_replay")
     return read_dimensions(spark, target, with_stamp=True)["dim_customer"]
@@ -260,7 +259,7 @@ def stream_replay_earliest(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record read as a stream from the earliest offset, unchanged."""
     target = new_folder(spark, "scan")
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     query = (stream.writeStream.format("parquet")
              .option("path", f"{target}/records")
              .option("checkpointLocation", f"{target}/_checkpoint")

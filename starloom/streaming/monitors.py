@@ -62,7 +62,7 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 def stream_dedup_redelivery(spark: SparkSession, folder: str) -> DataFrame:
     """Records that are not later copies: the first offset of each identical key and value."""
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     out = _run_update_aggregate(spark, first_copies(stream), ["partition", "_k", "_v", "_lone"],
                                 ["offset"], "dedup")
     return out.select("partition", "offset")
@@ -70,7 +70,7 @@ def stream_dedup_redelivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour of message time: records, valid and malformed messages, distinct keys."""
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     valid, _ = message_validity(F.col("value"))
     per_key = stream.groupBy(F.window("timestamp", "1 hour").alias("w"), F.col("key")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(valid.cast("long")).alias("valid"))
@@ -83,7 +83,7 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: records, offset range, newest time and share of all records."""
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     agg = stream.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"), F.max("timestamp").alias("max_timestamp"))
@@ -96,7 +96,7 @@ def topic_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hot_key_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour: the key with the most records, its count and the window total."""
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     per_key = stream.groupBy(F.window("timestamp", "1 hour").alias("w"),
                              F.col("key").alias("k"), F.col("key").isNull().alias("_null")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -140,7 +140,7 @@ def _dedup_append(spark: SparkSession, folder: str, name: str, emit) -> str:
         emit(fresh.drop("_g")).write.mode("overwrite").parquet(f"{target}/out/batch={batch_id}")
         fresh.unpersist()
 
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{target}/_checkpoint")
          .trigger(availableNow=True).start())
@@ -186,7 +186,7 @@ def stream_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def _run_batches(spark: SparkSession, folder: str, name: str, handle) -> str:
     """Run ``handle(batch, batch_id, target)`` for every micro-batch of the topic stream."""
     target = new_folder(spark, name)
-    stream = topic_stream(spark, folder_source(folder))
+    stream = topic_stream(spark, folder_source(spark, folder))
     q = (stream.writeStream.foreachBatch(lambda df, bid: handle(df, bid, target))
          .option("checkpointLocation", f"{target}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -1,8 +1,8 @@
 """A sequential restatement of the producer's rules, for comparison with the Spark jobs.
 
-It walks the lines one by one, in file-name order and then line order, with
-plain dictionaries and counters - the way a single-process loader would.  It
-is deliberately simple and slow, and only used on small test tables.
+It sorts the lines, lists each dimension's allocation events in that order and
+numbers them.  It is deliberately simple and slow, and only used on small test
+tables.
 """
 
 from __future__ import annotations
@@ -71,6 +71,22 @@ def matching(name):
     return name.startswith("MOCK_DATA") and name.endswith(".csv")
 
 
+def numbered(keys, blank_is_event):
+    """The id of each key in line order; None stands for a line that takes no part.
+
+    Allocation events are the lines where a key is new, and blank lines if
+    ``blank_is_event``.  A key's id is the place of its event among all events;
+    a blank line's own event gives it no id but 0.
+    """
+    first = {}
+    for line, key in enumerate(keys):
+        first.setdefault(key, line)
+    events = [line for line, key in enumerate(keys)
+              if key is not None and (first[key] == line or (blank_is_event and key == ""))]
+    place = {line: i for i, line in enumerate(events, 1)}
+    return [None if key is None else 0 if blank_is_event and key == "" else place[first[key]] for key in keys]
+
+
 def run(rows):
     """rows: dicts with src_file, row_no and the business fields (NULLs as None).
 
@@ -79,52 +95,31 @@ def run(rows):
     """
     lines = sorted((r for r in rows if matching(r["src_file"])),
                    key=lambda r: (r["src_file"].encode("utf-8"), r["row_no"]))
-    maps = {d: {} for d in ("customer", "seller", "supplier", "product", "store", "date")}
-    counters = dict.fromkeys(maps, 0)
+    faults = [next((f for f, kind in NUMBER_FIELDS if is_bad(r.get(f), kind)), None) for r in lines]
+    ends = {}
+    for r, fault in zip(lines, faults):
+        if fault:
+            ends.setdefault(r["src_file"], r["row_no"])
     out = []
-    by_file = {}
-    for r in lines:
-        by_file.setdefault(r["src_file"], []).append(r)
-    seq = 0
-    for name in sorted(by_file, key=lambda n: n.encode("utf-8")):
-        cut = False
-        for r in by_file[name]:
-            seq += 1
-            rec = {"src_file": name, "row_no": r["row_no"], "seq": seq}
-            if cut:
-                rec.update(status="skipped", bad_field=None)
-                out.append(rec)
-                continue
-            for dim, field in (("customer", "customer_email"), ("seller", "seller_email"),
-                               ("supplier", "supplier_email")):
-                k = norm(r.get(field))
-                if not k or k not in maps[dim]:
-                    counters[dim] += 1
-                    if k:
-                        maps[dim][k] = counters[dim]
-                rec[f"{dim}_id"] = maps[dim].get(k, 0) if k else 0
-            for dim, fields in (("product", ("product_name", "product_brand", "product_category")),
-                                ("store", ("store_name", "store_city"))):
-                k = "|".join(norm(r.get(f)) for f in fields)
-                if k not in maps[dim]:
-                    counters[dim] += 1
-                    maps[dim][k] = counters[dim]
-                rec[f"{dim}_id"] = maps[dim][k]
-            bad = next((f for f, kind in NUMBER_FIELDS if is_bad(r.get(f), kind)), None)
-            if bad:
-                cut = True
-                rec.update(status="bad", bad_field=bad, date_id=None)
-            else:
-                rec.update(status="kept", bad_field=None)
-                d = parse_date(r.get("sale_date"))
-                if d is None:
-                    rec["date_id"] = None
-                else:
-                    if d not in maps["date"]:
-                        counters["date"] += 1
-                        maps["date"][d] = counters["date"]
-                    rec["date_id"] = maps["date"][d]
-            out.append(rec)
+    for seq, (r, fault) in enumerate(zip(lines, faults), 1):
+        end = ends.get(r["src_file"], math.inf)
+        status = "kept" if r["row_no"] < end else "bad" if r["row_no"] == end else "skipped"
+        out.append({"src_file": r["src_file"], "row_no": r["row_no"], "seq": seq, "status": status,
+                    "bad_field": fault if status == "bad" else None})
+    taking = [None if o["status"] == "skipped" else r for o, r in zip(out, lines)]
+    columns = {
+        "customer_id": ([r and norm(r.get("customer_email")) for r in taking], True),
+        "seller_id": ([r and norm(r.get("seller_email")) for r in taking], True),
+        "supplier_id": ([r and norm(r.get("supplier_email")) for r in taking], True),
+        "product_id": ([r and "|".join(norm(r.get(f"product_{f}")) for f in ("name", "brand", "category"))
+                        for r in taking], False),
+        "store_id": ([r and "|".join(norm(r.get(f"store_{f}")) for f in ("name", "city")) for r in taking], False),
+        "date_id": ([parse_date(r.get("sale_date")) if o["status"] == "kept" else None
+                     for o, r in zip(out, lines)], False),
+    }
+    for name, (keys, blank_is_event) in columns.items():
+        for o, number in zip(out, numbered(keys, blank_is_event)):
+            o[name] = number
     return out
 
 

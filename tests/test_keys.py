@@ -109,21 +109,27 @@ def test_ingest_counts_match_status(spark):
     assert ranks == list(range(1, len(counts) + 1))
 
 
-def test_large_data_paths_give_the_same_ids(spark, odd):
-    """Distributed ranking and shuffle joins (the paths taken at scale) agree with the small paths."""
+def test_ids_do_not_depend_on_join_or_partitioning(spark, odd):
+    """Shuffle joins and another number of partitions give the same ids."""
     cols = ["src_file", "row_no", "seq", "status", "customer_id", "seller_id", "supplier_id",
             "product_id", "store_id", "date_id"]
-    small = keyed_lines(spark, odd).select(*cols)
-    expected = sorted(tuple(r) for r in small.collect())
-    spark.conf.set("starloom.rank.singleTaskBytes", "0")
-    spark.conf.set("starloom.broadcast.maxRows", "0")
+    expected = sorted(map(repr, keyed_lines(spark, odd).select(*cols).collect()))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
     try:
-        big = keyed_lines(spark, odd).select(*cols)
-        got = sorted(tuple(r) for r in big.collect())
+        assert sorted(map(repr, keyed_lines(spark, odd).select(*cols).collect())) == expected
     finally:
-        spark.conf.unset("starloom.rank.singleTaskBytes")
-        spark.conf.unset("starloom.broadcast.maxRows")
-    assert got == expected
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_customers_without_totals_are_counted(spark):
+    from starloom.operators.topk import strictly_below_counts
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 5), (4, 7)], "id long, v long")
+    got = {r.id: r.below for r in strictly_below_counts(df, "v", "id", "below").collect()}
+    assert got == {2: 0, 1: 1, 3: 1, 4: 3}
 
 
 def test_star_views_answer_the_audit_query(spark, small):
