@@ -246,8 +246,10 @@ def layout(words: list[str], seed: int) -> str:
 def fit(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> Extractor:
     """Fit on layouts filled with the words of at most ``sample`` pages, chosen by hash."""
     spark = pages.sparkSession
-    rows = (pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"))
-            .orderBy(F.xxhash64("html"), "html").limit(sample).collect())
+    hashed = pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash"))
+    # Only hashes are compared across the table; the pages themselves are fetched afterwards.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    rows = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").collect()
     words = [w for r in rows for e in parse(r["html"]) for _, t in e.texts for w in t.split()] or ["word"] * 200
     parsed, labels = [], []
     for seed in range(layouts):

@@ -14,11 +14,14 @@ secrets, all others are not.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import materialize
 from .batches import free_name
 from .trees import Node, read_tree, tree_column
 
@@ -61,10 +64,12 @@ def _features(found: Column) -> Column:
 
 
 def likely_findings(documents: DataFrame, text_col: str = "text", limit: int = SAMPLE_FINDINGS) -> DataFrame:
-    """At most ``limit`` of the documents' candidates, chosen by hash, with labels from their context."""
-    found = documents.select(F.explode(candidates(F.col(text_col))).alias("f")).select("f.secret", "f.before")
-    return (found.withColumn("label", F.col("before").rlike(QUOTED_ASSIGNMENT).cast("int"))
-            .orderBy(F.xxhash64("secret"), "secret", "before").limit(limit))
+    """About ``limit`` of the documents' different candidates, chosen by hash, with labels from their context."""
+    found = materialize(documents.select(F.explode(candidates(F.col(text_col))).alias("f"))
+                        .select("f.secret", "f.before").distinct(), "candidates")
+    one_in = max(1, math.ceil(found.count() / limit))
+    return (found.where(F.pmod(F.xxhash64("secret", "before"), F.lit(one_in)) == 0)
+            .withColumn("label", F.col("before").rlike(QUOTED_ASSIGNMENT).cast("int")))
 
 
 def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Node]:
