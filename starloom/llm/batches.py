@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Rows are handed on in slices of about this many characters of text, so that
 # a batch of very long documents does not fill a worker's memory.
 SLICE_CHARS = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -33,15 +34,20 @@ def keyed_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, schema: T.StructType | str,
-                function: Callable[[pa.RecordBatch], dict[str, object] | None]) -> DataFrame:
-    """Run ``function`` on every Arrow batch; it returns the columns of ``schema`` by name."""
+                function: Callable[[pa.RecordBatch], dict[str, object]]) -> DataFrame:
+    """Run ``function`` on runs of rows; it returns the columns of ``schema`` by name.
+
+    A run holds about SLICE_BYTES, so that a task's memory does not depend on
+    how long the texts are.
+    """
     fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = function(batch)
-            if columns is not None:
+            step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+            for at in range(0, batch.num_rows, step):
+                columns = function(batch.slice(at, step))
                 yield pa.RecordBatch.from_arrays(
                     [_array(columns[f.name], f.type) for f in arrow], schema=arrow)
 

@@ -32,7 +32,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_PAIR = 1 << 62
 # A worker remembers the ids of about twice so many words.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 150_000
 # Words up to the largest width, in bytes, are merged together, so many at a time.
 FOREST_WIDTHS, FOREST_WORDS = (2, 4, 8, 16, 32, 64), 16_384
 
