@@ -382,6 +382,38 @@ SELECT product_id, count(*) AS lines,
 FROM pr GROUP BY product_id
 """)
 
+SALES_CUBE_SQL = _with(f"""
+, dp AS (SELECT product_id, {_norm('arg_max(product_category, seq)')} AS category FROM kept GROUP BY product_id),
+ds AS (SELECT store_id, arg_max(store_country, seq) AS country FROM kept GROUP BY store_id)
+SELECT grouping(d.year) = 0 AS by_year, grouping(dp.category) = 0 AS by_category, grouping(ds.country) = 0 AS by_country,
+       d.year, dp.category, ds.country, count(*) AS sales, CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT f.customer_id) FILTER (WHERE f.customer_id <> 0) AS customers
+FROM fact f LEFT JOIN dim_date d USING (date_id) JOIN dp USING (product_id) JOIN ds USING (store_id)
+GROUP BY CUBE (d.year, dp.category, ds.country)
+""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, dp AS (SELECT product_id, arg_max(product_name, seq) AS name FROM kept GROUP BY product_id),
+b AS (SELECT DISTINCT customer_id, product_id FROM fact WHERE customer_id <> 0),
+c AS (SELECT x.product_id, y.product_id AS other, count(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY customers DESC, other) AS rank FROM c)
+SELECT r.product_id, CAST(rank AS INTEGER) AS rank, other AS other_product_id, dp.name AS other_name, customers
+FROM r JOIN dp ON dp.product_id = r.other WHERE rank <= 5
+""")
+
+STAR_TABLES_SQL = _with("""
+, dc AS (SELECT customer_id, arg_max(struct_pack(a := customer_email, b := customer_country), seq) AS v FROM kept GROUP BY 1),
+dl AS (SELECT seller_id, arg_max(seller_email, seq) AS v FROM kept GROUP BY 1),
+dp AS (SELECT product_id, arg_max(struct_pack(a := product_name, b := product_category), seq) AS v FROM kept GROUP BY 1),
+ds AS (SELECT store_id, arg_max(struct_pack(a := store_name, b := store_city), seq) AS v FROM kept GROUP BY 1),
+du AS (SELECT supplier_id, arg_max(supplier_name, seq) AS v FROM kept GROUP BY 1)
+SELECT f.sale_id, d.sale_date, dc.v.a, dc.v.b, dl.v, dp.v.a, dp.v.b, ds.v.a, ds.v.b, du.v, f.quantity, f.total_price
+FROM fact f LEFT JOIN dim_date d USING (date_id) JOIN dc USING (customer_id) JOIN dl USING (seller_id)
+JOIN dp USING (product_id) JOIN ds USING (store_id) JOIN du USING (supplier_id)
+""")
+
 STAR_INTEGRITY_SQL = _with("""
 , dims AS (
   SELECT 'dim_customer' AS t, 'customer_id' AS c, customer_id AS v FROM kept GROUP BY customer_id
@@ -487,6 +519,9 @@ SQL_BY_QUERY = {
     "rfm_segments": RFM_SEGMENTS_SQL,
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
     "star_integrity": STAR_INTEGRITY_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "star_tables": STAR_TABLES_SQL,
     "csv_scan": CSV_SCAN_SQL,
     "ingest_order": INGEST_ORDER_SQL,
     "file_error_isolation": FILE_ERROR_ISOLATION_SQL,

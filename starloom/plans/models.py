@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.numbers import coerce_double, coerce_int
 from ..functions.text import norm
 from .ingest import keyed_lines
-from .star import build_star
+from .star import current_star
 
 HORIZON_DAYS = 30
 # A day so many days ago counts half as much as the last one.
@@ -28,7 +28,7 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     ``low``/``high`` are that mean minus/plus one standard deviation (floored
     at 0).  ``history_days`` is the number of days the mean is built on.
     """
-    t = build_star(spark, folder).tables
+    t = current_star(spark, folder).tables
     facts = (t["fact_sales"].join(t["dim_date"].select("date_id", "sale_date"), "date_id")
              .join(t["dim_product"].select("product_id", norm("category").alias("category")),
                    "product_id"))
@@ -66,7 +66,7 @@ def customer_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
     1 - exp(-recency / expected_gap), where recency is the number of days
     from its last purchase to the last sale date of the star.
     """
-    t = build_star(spark, folder).tables
+    t = current_star(spark, folder).tables
     f = (t["fact_sales"].where((F.col("customer_id") != 0) & F.col("date_id").isNotNull())
          .join(t["dim_date"].select("date_id", "sale_date"), "date_id"))
     last = f.agg(F.max("sale_date")).first()[0]

@@ -223,6 +223,41 @@ def incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
             .select("src_file", "row_no", *ENTITY_ID_COLUMNS.values()))
 
 
+@dataclass
+class KeyState:
+    """The keys numbered so far (dimension, natural_key, id, is_new) and each dimension's last number."""
+
+    registry: DataFrame
+    counters: DataFrame
+
+
+def save_numbered_keys(spark: SparkSession, lines: DataFrame, state: KeyState, target: str) -> KeyState:
+    """Number the keys of one run's ``lines`` after ``state`` and save what the next run starts from.
+
+    ``target`` is the run's own folder.  A run that failed is repeated with the
+    same state and folder: it gives the same numbers and replaces what it left.
+    """
+    result = line_keys(lines, state.registry, state.counters, list(ENTITY_ID_COLUMNS))
+    new = result.new_keys.withColumn("is_new", F.lit(True))
+    state.registry.unionByName(new).write.mode("overwrite").parquet(f"{target}/registry")
+    result.counters.write.mode("overwrite").parquet(f"{target}/counters")
+    return KeyState(spark.read.parquet(f"{target}/registry"), spark.read.parquet(f"{target}/counters"))
+
+
+def stored_keys(spark: SparkSession, folder: str) -> KeyState:
+    """The key registry and counters that an earlier run left in ``folder``."""
+    registry = read_table(spark, folder, "key_registry").select(
+        "dimension", "natural_key", F.col("id").cast("long"), F.lit(False).alias("is_new"))
+    return KeyState(registry, read_table(spark, folder, "key_counters"))
+
+
+def resumable_key_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry as saved after this run: earlier keys unchanged, new ones numbered above them."""
+    saved = save_numbered_keys(spark, load_lines(spark, folder), stored_keys(spark, folder),
+                               new_folder(spark, "registry"))
+    return saved.registry.join(saved.counters, "dimension", "left").select(
+        "dimension", "natural_key", "id", "is_new", F.col("counter").cast("long"))
+
 
 def line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the producer does not publish: each file's bad line and the lines after it."""

@@ -1,7 +1,7 @@
 """Reports over the batch-built star: the questions the star schema exists to answer.
 
-Each report builds the star from the folder's line table (see
-:func:`starloom.plans.star.build_star`), then aggregates the written tables.
+Each report reads the star of the folder's line table, which the first of them
+builds (see :func:`starloom.plans.star.current_star`).
 Joins go from the fact to a dimension on its key; dimensions are far smaller
 than the fact, and adaptive execution broadcasts them when their measured size
 allows, else it shuffles both sides with skew splitting for hot keys.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import norm
 from ..operators.topk import strictly_below_counts, top_k_per_group
-from .star import build_star
+from .star import current_star
 
 REVENUE = "decimal(22,2)"
 
@@ -25,7 +25,7 @@ def _revenue(col: str = "total_price") -> F.Column:
 
 
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return build_star(spark, folder).tables
+    return current_star(spark, folder).tables
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +172,47 @@ def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return per.join(sizes, ["cohort_year", "cohort_month"]).select(
         F.col("cohort_year").cast("int"), F.col("cohort_month").cast("int"), "months_since",
         "active_customers", "cohort_size")
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units, revenue and buyers by year, category and store country, with every subtotal.
+
+    Facts are first summed per customer and finest group, so that only those
+    sums are repeated for the eight groupings, not the facts.
+    """
+    t = _star(spark, folder)
+    groups = ["year", "category", "country"]
+    facts = (t["fact_sales"].join(t["dim_date"].select("date_id", "year"), "date_id", "left")
+             .join(t["dim_product"].select("product_id", norm("category").alias("category")), "product_id", "left")
+             .join(t["dim_store"].select("store_id", "country"), "store_id", "left"))
+    per_customer = facts.groupBy(*groups, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("total_price").alias("total"))
+    cube = per_customer.cube(*groups).agg(
+        *[(F.grouping(g) == 0).alias(f"by_{g}") for g in groups],
+        F.sum("n").cast("long").alias("sales"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("quantity"),
+        _revenue("total").alias("revenue"),
+        F.count_distinct(F.when(F.col("customer_id") != 0, F.col("customer_id"))).alias("customers"))
+    return cube.select(*[f"by_{g}" for g in groups], *groups, "sales", "quantity", "revenue", "customers")
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others that most of its customers also bought.
+
+    Each pair of products is counted once, from the smaller id, and then read in
+    both directions.  The work is one row per customer and pair of their
+    products; adaptive execution splits the join where one customer has many.
+    """
+    t = _star(spark, folder)
+    bought = t["fact_sales"].where(F.col("customer_id") != 0).select("customer_id", "product_id").distinct()
+    other = bought.withColumnRenamed("product_id", "other_product_id")
+    pairs = (bought.join(other, "customer_id").where(F.col("product_id") < F.col("other_product_id"))
+             .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("customers")))
+    both = pairs.select("customers", F.inline(F.array(
+        F.struct("product_id", "other_product_id"),
+        F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")))))
+    top = top_k_per_group(both, ["product_id"], [F.col("customers").desc(), F.col("other_product_id")], 5,
+                          salt_col="other_product_id")
+    names = t["dim_product"].select(F.col("product_id").alias("other_product_id"), F.col("name").alias("other_name"))
+    return top.join(names, "other_product_id", "left").select(
+        "product_id", "rank", "other_product_id", "other_name", "customers")

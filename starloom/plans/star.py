@@ -20,7 +20,8 @@ from ..functions.numbers import coerce_double, coerce_int, to_decimal
 from ..model import DIMENSIONS, Dimension
 from ..operators.ordering import global_rank
 from ..sinks.tables import write_table
-from ..sources.lines import matching_lines
+from ..sources.files import stored_version
+from ..sources.lines import matching_lines, table_path
 from ..workspace import materialize, new_folder
 from .ingest import line_keys, load_lines
 
@@ -148,6 +149,18 @@ def build_star(spark: SparkSession, folder: str, target: str | None = None) -> S
     return Star(tables=tables, rejects=rejects, location=target)
 
 
+# Stars built by this process, by application and version of the line table.
+_built: dict[tuple[str, str], Star] = {}
+
+
+def current_star(spark: SparkSession, folder: str) -> Star:
+    """The star of the folder's line table: built once, then read until the lines change."""
+    version = (spark.sparkContext.applicationId, stored_version(spark, table_path(folder, "sale_csv_rows")))
+    if version not in _built:
+        _built[version] = build_star(spark, folder)
+    return _built[version]
+
+
 def batch_star_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star and report each table's size, largest key and fact totals."""
     star = build_star(spark, folder)
@@ -173,17 +186,17 @@ def batch_star_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension of the kept lines' valid sale dates."""
-    return build_star(spark, folder).tables["dim_date"]
+    return current_star(spark, folder).tables["dim_date"]
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact: one row per kept line with its six keys, quantity and total."""
-    return build_star(spark, folder).tables["fact_sales"]
+    return current_star(spark, folder).tables["fact_sales"]
 
 
 def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate primary keys or sale dates, and fact keys missing from their dimension."""
-    t = build_star(spark, folder).tables
+    t = current_star(spark, folder).tables
     keys = {d.table: d.id_column for d in DIMENSIONS}
     keys.update({"dim_date": "date_id", "fact_sales": "sale_id"})
     checks = []
@@ -231,3 +244,47 @@ UNION ALL SELECT 'dim_supplier', COUNT(*) FROM {p}dim_supplier
 def audit_views(spark: SparkSession, prefix: str = "") -> DataFrame:
     """Run the audit query in Spark SQL over views made by :func:`register_views`."""
     return spark.sql(DIMENSION_AUDIT_SQL.format(p=prefix))
+
+
+STAR_SCHEMA = "star"
+
+
+def store_by_name(spark: SparkSession, star: Star, schema: str = STAR_SCHEMA) -> None:
+    """Store the star's tables in ``schema``, which is created with them where absent.
+
+    Each table has its files in the schema's own folder, so a later session
+    finds the rows again even if its catalog does not outlive it.  Loading again
+    replaces the rows.  The five entity dimensions and the fact are stamped with
+    the time of the load.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    described = spark.sql(f"DESCRIBE SCHEMA {schema}").where(F.col("info_name") == "Location").first()
+    for name in STAR_TABLES:
+        rows = star.tables[name]
+        if name != "dim_date":
+            rows = rows.withColumn("created_at", F.current_timestamp())
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({columns}) USING parquet "
+                  f"LOCATION '{described['info_value']}/{name}'")
+        rows.write.insertInto(f"{schema}.{name}", overwrite=True)
+
+
+# Every sale with the attributes its dimensions hold, undated sales included.
+SALES_DETAIL_SQL = """
+SELECT f.sale_id, d.sale_date, c.email AS customer_email, c.country AS customer_country,
+       s.email AS seller_email, p.name AS product_name, p.category AS product_category,
+       st.name AS store_name, st.city AS store_city, su.name AS supplier_name, f.quantity, f.total_price
+FROM {schema}.fact_sales f
+LEFT JOIN {schema}.dim_date d ON f.date_id = d.date_id
+LEFT JOIN {schema}.dim_customer c ON f.customer_id = c.customer_id
+LEFT JOIN {schema}.dim_seller s ON f.seller_id = s.seller_id
+LEFT JOIN {schema}.dim_product p ON f.product_id = p.product_id
+LEFT JOIN {schema}.dim_store st ON f.store_id = st.store_id
+LEFT JOIN {schema}.dim_supplier su ON f.supplier_id = su.supplier_id
+"""
+
+
+def star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star under its schema's name and read every sale back in full."""
+    store_by_name(spark, current_star(spark, folder))
+    return spark.sql(SALES_DETAIL_SQL.format(schema=STAR_SCHEMA))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ..functions.dates import cast_iso_date_or_fail
 from ..functions.messages import decode_messages, with_validity
 from ..functions.numbers import decimal_violates, to_decimal
-from ..functions.text import norm
+from ..functions.text import composite_key, norm
 from ..model import (CUSTOMER, DEFAULT_TEXT_LIMIT, DIMENSIONS, MAX_SERIAL_KEY,
                      MESSAGE_FIELD_NAMES, PRODUCT_DECIMALS, Dimension)
+from ..operators.ordering import global_rank
+from ..operators.sequence import with_previous
 from ..operators.sketches import misra_gries_top
 from ..sinks.merge import merge_into
 from ..workspace import materialize
@@ -178,3 +180,48 @@ def heavy_hitter_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     keys = records.select(norm(F.col("key").cast("string")).alias("k"))
     return misra_gries_top(keys, "k", capacity=1000, min_share=0.0075).select(
         F.col("k").alias("supplier_key"), F.col("est").alias("est_count"))
+
+
+def key_registry_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """A lost key registry rebuilt from the ids that messages carry, with its contradictions.
+
+    ``ids_seen`` above 1 means that one key had several ids, ``keys_on_id``
+    above 1 that several keys had the returned id.  Messages are first reduced to
+    the distinct (key, id) pairs, so a frequent key costs no more than a rare one.
+    """
+    pairs = [F.struct(F.lit(d.name).alias("dimension"),
+                      (norm(d.natural_key[0]) if d.blank_is_zero else composite_key(*d.natural_key))
+                      .alias("natural_key"),
+                      F.col(d.id_column).alias("id"), F.lit(d.blank_is_zero).alias("by_email"))
+             for d in DIMENSIONS]
+    seen = (load_messages(spark, folder).select(*ARRIVAL, F.inline(F.array(*pairs)))
+            .where(F.col("id").isNotNull() & ~(F.col("by_email") & (F.col("natural_key") == ""))))
+    distinct = materialize(seen.groupBy("dimension", "natural_key", "id").agg(
+        F.max(F.struct(*ARRIVAL)).alias("last")), "key_pairs")
+    per_key = distinct.groupBy("dimension", "natural_key").agg(
+        F.max_by("id", "last").alias("id"), F.count(F.lit(1)).alias("ids_seen"))
+    per_id = distinct.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("keys_on_id"))
+    return per_key.join(per_id, ["dimension", "id"]).select(
+        "dimension", "natural_key", "id", "ids_seen", "keys_on_id")
+
+
+def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer with the time it was valid.
+
+    A message starts a version when an attribute differs from the customer's
+    previous message.  Versions are numbered by their rank over all customers,
+    so a customer with very many messages is not one task's work.
+    """
+    attributes = [a for a, _ in CUSTOMER.attributes]
+    rows = dimension_rows(load_messages(spark, folder), CUSTOMER).drop("created_at")
+    differs = ~F.col("_has_prev")
+    for a in attributes:
+        differs = differs | ~F.col(a).eqNullSafe(F.col(f"prev_{a}"))
+    starts = with_previous(rows, "customer_id", ARRIVAL, attributes).where(differs)
+    ranked = global_rank(starts.select("customer_id", *attributes, *ARRIVAL), ["customer_id", *ARRIVAL], "place")
+    first = ranked.groupBy("customer_id").agg(F.min("place").alias("first"))
+    following = ranked.select("customer_id", (F.col("place") - 1).alias("place"),
+                              F.col("timestamp").alias("valid_to"))
+    return (ranked.join(first, "customer_id").join(following, ["customer_id", "place"], "left")
+            .select("customer_id", (F.col("place") - F.col("first") + 1).alias("version"), *attributes,
+                    F.col("timestamp").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))

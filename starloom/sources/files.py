@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -12,3 +14,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     if not files.exists(target):
         raise FileNotFoundError(path)
     return files.getFileStatus(target).isDirectory()
+
+
+def stored_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under ``path``: it changes when they do."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode("utf-8")).hexdigest()

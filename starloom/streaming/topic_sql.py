@@ -170,7 +170,24 @@ SELECT (SELECT count(*) FROM topic_records WHERE topic = 'mock_data') AS records
        (SELECT count(*) FROM topic_records WHERE topic = 'mock_data') - (SELECT count(*) FROM v) AS skipped
 """
 
+_ATTRIBUTES = [stored for stored, _ in CUSTOMER.attributes]
+CUSTOMER_DIMENSION_HISTORY_SQL = f"""
+WITH {VALID_MESSAGES.strip()},
+rows AS (
+  SELECT {_field('customer_id', 'BIGINT')} AS customer_id, "timestamp" AS t, "partition" AS p, "offset" AS o,
+         struct_pack({", ".join(f"{s} := {_field(f, 'INTEGER' if s == 'age' else 'TEXT')}" for s, f in CUSTOMER.attributes)}) AS a
+  FROM v
+),
+w AS (SELECT *, lag(a) OVER c AS before, row_number() OVER c AS n FROM rows WHERE customer_id IS NOT NULL
+      WINDOW c AS (PARTITION BY customer_id ORDER BY t, p, o)),
+s AS (SELECT * FROM w WHERE n = 1 OR a IS DISTINCT FROM before)
+SELECT customer_id, row_number() OVER c AS version, {", ".join(f"a.{s}" for s in _ATTRIBUTES)}, t AS valid_from,
+       lead(t) OVER c AS valid_to, lead(t) OVER c IS NULL AS is_current
+FROM s WINDOW c AS (PARTITION BY customer_id ORDER BY t, p, o)
+"""
+
 SQL_BY_QUERY = {
+    "customer_dimension_history": CUSTOMER_DIMENSION_HISTORY_SQL,
     "topic_message_counts": TOPIC_MESSAGE_COUNTS_SQL,
     "json_decode_lenient": JSON_DECODE_LENIENT_SQL,
     "cast_decimal": CAST_DECIMAL_SQL,
