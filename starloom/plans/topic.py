@@ -58,11 +58,11 @@ def dimension_rows(decoded: DataFrame, dim: Dimension, stamp: F.Column | None =
 
 
 
-def constraint_violations(decoded: DataFrame) -> DataFrame:
-    """Values of rows written to the five dimensions that the star's column types reject.
+def violating_writes(decoded: DataFrame) -> DataFrame:
+    """Each value written to the five dimensions that the star's column types reject.
 
-    One row per distinct (table_name, column_name, id, problem).  All checks of
-    all five tables are evaluated in one pass over the messages.
+    One row per message (partition, offset) and column.  All checks of all five
+    tables are evaluated in one pass over the messages.
     """
     checks = []
     for dim in DIMENSIONS:
@@ -82,7 +82,12 @@ def constraint_violations(decoded: DataFrame) -> DataFrame:
                 checks.append(found(stored, "length", F.char_length(field) > limit))
         checks.append(found(dim.id_column, "key_range", F.col(dim.id_column) > MAX_SERIAL_KEY))
     hits = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return decoded.select(F.inline(hits)).distinct()
+    return decoded.select("partition", "offset", F.inline(hits))
+
+
+def constraint_violations(decoded: DataFrame) -> DataFrame:
+    """The distinct (table_name, column_name, id, problem) of :func:`violating_writes`."""
+    return violating_writes(decoded).drop("partition", "offset").distinct()
 
 
 def _text_columns(dim: Dimension) -> list[tuple[str, bool]]:

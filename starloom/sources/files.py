@@ -25,3 +25,10 @@ def stored_version(spark: SparkSession, path: str) -> str:
         status = found.next()
         files.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(files)).encode("utf-8")).hexdigest()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The stored paths that match a glob ``pattern``, in order."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target)
+    return sorted(status.getPath().toString() for status in found or [])

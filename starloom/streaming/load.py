@@ -2,8 +2,8 @@
 
 One read of the stream feeds all five tables: each micro-batch is decoded
 once, cached, checked against the star's column limits, and written to the
-five tables in one job (:class:`DimensionStore`) before being released.  A batch writes into its own ``load=<L>/batch=<B>`` folders, so a
-batch retried after a failure overwrites exactly what it wrote before; with
+five tables in one job (:class:`DimensionStore`) before being released.  A batch
+writes into its own ``load=<L>/batch=<B>`` folders, so a batch retried after a failure overwrites exactly what it wrote before; with
 the checkpointed offsets this makes a restart resume without loss or double
 effect.  ``L`` is derived from the checkpoint location: a fresh checkpoint
 replays the topic from the earliest offset into new folders, and the
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import decode_flagged, with_validity
 from ..model import DIMENSIONS, Dimension
-from ..plans.topic import ARRIVAL, constraint_violations, dimension_rows
+from ..plans.topic import ARRIVAL, dimension_rows, violating_writes
 from ..sinks.tables import path_exists
-from ..sources.topic import TopicSource, folder_source, topic_stream
+from ..sources.files import matching_paths
+from ..sources.topic import TopicSource, folder_source, read_topic_table, topic_stream
 from ..workspace import new_folder
 
 
@@ -45,10 +46,61 @@ class DimensionStore:
     latest row per (table, id) in one aggregation and writes them in one job
     under ``load=<L>/batch=<B>/table=<name>``.  Reading a table prunes to its
     partition and keeps, per id, the latest row and the earliest ``created_at``.
+
+    :meth:`compact` folds the batches into a snapshot, so that a read costs the
+    snapshot and the batches since, not the whole history.  Rows keep their
+    arrival order there, so a message loaded later but sent earlier still loses.
     """
 
     def __init__(self, target: str):
         self.root = f"{target.rstrip('/')}/dimensions"
+        self.snapshots = f"{target.rstrip('/')}/snapshots"
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        """The latest row of every (table, key), with its earliest stamp."""
+        values = [c for c in rows.columns if c not in ("table", "key", "created_at")]
+        last = rows.groupBy("table", "key").agg(
+            F.max_by(F.struct(*values), F.struct(*ARRIVAL)).alias("_last"),
+            F.min("created_at").alias("created_at"))
+        return last.select("table", "key", "_last.*", "created_at")
+
+    def _stored(self, spark: SparkSession) -> tuple[int, DataFrame | None, list[str]]:
+        """The last snapshot's version (0: none) and rows, and the finished batches it does not hold."""
+        finished = [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{self.root}/load=*/batch=*/_SUCCESS")]
+        versions = matching_paths(spark, f"{self.snapshots}/version=*/rows/_SUCCESS")
+        if not versions:
+            return 0, None, finished
+        latest = versions[-1].removesuffix("/rows/_SUCCESS")
+        held = {r["load_id"]: r["last_batch"] for r in spark.read.parquet(f"{latest}/held").collect()}
+        since = [p for p in finished if _batch_of(p) > held.get(_load_of(p), -1)]
+        return int(latest.rsplit("=", 1)[1]), spark.read.parquet(f"{latest}/rows"), since
+
+    def history(self, spark: SparkSession) -> DataFrame | None:
+        """The snapshot's rows and those of later batches; None before the first batch."""
+        _, rows, since = self._stored(spark)
+        if since:
+            batches = spark.read.option("basePath", self.root).parquet(*since).drop("load", "batch")
+            rows = batches if rows is None else rows.unionByName(batches)
+        return rows
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold everything loaded so far into a new snapshot; no row of any table changes.
+
+        A snapshot counts from the moment its rows are complete, so a fold that
+        fails leaves the one before in use.  Older files stay for running readers.
+        """
+        version, _, since = self._stored(spark)
+        if not since:
+            return
+        held: dict[str, int] = {}
+        for path in matching_paths(spark, f"{self.root}/load=*/batch=*/_SUCCESS"):
+            batch = path.removesuffix("/_SUCCESS")
+            held[_load_of(batch)] = max(_batch_of(batch), held.get(_load_of(batch), -1))
+        folder = f"{self.snapshots}/version={version + 1:012d}"
+        spark.createDataFrame(list(held.items()), "load_id string, last_batch long").write.mode(
+            "overwrite").parquet(f"{folder}/held")
+        self._latest(self.history(spark)).write.mode("overwrite").partitionBy("table").parquet(f"{folder}/rows")
 
     @staticmethod
     def _wide(decoded: DataFrame, stamp: F.Column | None) -> DataFrame:
@@ -68,29 +120,30 @@ class DimensionStore:
 
     def write_batch(self, decoded: DataFrame, stamp: F.Column | None, load_id: str,
                     batch_id: int) -> None:
-        wide = self._wide(decoded, stamp)
-        values = [c for c in wide.columns if c not in ("table", "key", "created_at")]
-        last = wide.groupBy("table", "key").agg(
-            F.max_by(F.struct(*values), F.struct(*ARRIVAL)).alias("_last"),
-            F.min("created_at").alias("created_at"))
-        rows = last.select("table", "key", "_last.*", "created_at")
-        rows.write.mode("overwrite").partitionBy("table").parquet(
+        self._latest(self._wide(decoded, stamp)).write.mode("overwrite").partitionBy("table").parquet(
             f"{self.root}/load={load_id}/batch={batch_id:012d}")
 
     def read(self, spark: SparkSession, dim: Dimension) -> DataFrame:
         cols = [a for a, _ in dim.attributes]
-        if not path_exists(spark, self.root):
+        history = self.history(spark)
+        if history is None:
             return spark.createDataFrame([], f"{dim.id_column} long, " + ", ".join(
                 f"{c} string" for c in cols) + ", created_at timestamp")
-        history = (spark.read.option("basePath", self.root).parquet(self.root)
-                   .where(F.col("table") == dim.table))
-        last = history.groupBy("key").agg(
+        last = history.where(F.col("table") == dim.table).groupBy("key").agg(
             F.max_by(F.struct(*cols), F.struct(*ARRIVAL)).alias("_last"),
             F.min("created_at").alias("created_at"))
         return last.select(F.col("key").alias(dim.id_column),
                            *[F.col(f"_last.{c}").alias(c) for c in cols], "created_at")
 
 
+def _load_of(batch_path: str) -> str:
+    return batch_path.rsplit("load=", 1)[1].split("/")[0]
+
+
+def _batch_of(batch_path: str) -> int:
+    return int(batch_path.rsplit("batch=", 1)[1])
+
+
 def load_id_of(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
@@ -104,11 +157,13 @@ class LoadSettings:
     'record' writes violations to the ``constraint_violations`` table and
     loads the rows; 'fail' stops the batch before any write, naming table,
     column and id, as a database with those column types would.
+    ``compact_every``: fold the stored history after every so many batches.
     """
 
     clock: str = "record"
     on_violation: str = "record"
     stop_after_batches: int | None = None
+    compact_every: int | None = None
 
 
 def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
@@ -122,7 +177,7 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
         counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{target}/_load_counts/load={load_id}/batch={batch_id:012d}")
         records.unpersist()
-        violations = constraint_violations(decoded)
+        violations = violating_writes(decoded)
         if settings.on_violation == "fail":
             first = violations.limit(1).collect()
             if first:
@@ -132,7 +187,10 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
         violations.write.mode("overwrite").parquet(
             f"{target}/constraint_violations/load={load_id}/batch={batch_id:012d}")
         stamp = None if settings.clock == "record" else F.current_timestamp()
-        DimensionStore(target).write_batch(decoded, stamp, load_id, batch_id)
+        store = DimensionStore(target)
+        store.write_batch(decoded, stamp, load_id, batch_id)
+        if settings.compact_every and (batch_id + 1) % settings.compact_every == 0:
+            store.compact(batch.sparkSession)
     finally:
         records.unpersist()
         decoded.unpersist()
@@ -266,3 +324,31 @@ def kafka_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{target}/records")
+
+
+def topic_in_files(spark: SparkSession, folder: str, files: int) -> TopicSource:
+    """The folder's topic laid out anew as ``files`` files by offset, each one micro-batch of a stream."""
+    path = new_folder(spark, "topic")
+    read_topic_table(spark, folder).repartitionByRange(files, "offset").write.parquet(path)
+    return TopicSource(path=path, files_per_trigger=1)
+
+
+def dimension_history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplier dimension after a load whose history was folded on the way and at its end."""
+    target = new_folder(spark, "dims")
+    run_load(spark, topic_in_files(spark, folder, 3), target, f"{target}/_checkpoint", LoadSettings(compact_every=2))
+    DimensionStore(target).compact(spark)
+    return read_dimensions(spark, target, with_stamp=True)["dim_supplier"]
+
+
+def load_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each write that breaks a column limit, as recorded by the micro-batch that loaded it."""
+    target = new_folder(spark, "dims")
+    checkpoint = f"{target}/_checkpoint"
+    run_load(spark, folder_source(spark, folder), target, checkpoint)
+    recorded = f"{target}/constraint_violations/load={load_id_of(checkpoint)}"
+    if not path_exists(spark, recorded):
+        return spark.createDataFrame([], "partition int, offset long, table_name string, column_name string, "
+                                         "id long, problem string, batch_id long")
+    return spark.read.parquet(recorded).select("partition", "offset", "table_name", "column_name", "id", "problem",
+                                               F.col("batch").cast("long").alias("batch_id"))

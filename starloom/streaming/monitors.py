@@ -125,10 +125,7 @@ def _dedup_append(spark: SparkSession, folder: str, name: str, emit) -> str:
     target = new_folder(spark, name)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        digest = F.when(F.col("value").isNotNull(), F.sha2(F.col("value"), 256))
-        lone = F.when(F.col("value").isNull(), F.col("offset"))
-        g = df.withColumn("_g", F.struct("partition", F.col("key").alias("k"),
-                                         digest.alias("v"), lone.alias("lone")))
+        g = df.withColumn("_g", copy_group())
         firsts = g.groupBy("_g").agg(F.min("offset").alias("_first"))
         fresh = g.join(firsts, "_g").where(F.col("offset") == F.col("_first")).drop("_first")
         seen_root = f"{target}/seen"
@@ -148,10 +145,17 @@ def _dedup_append(spark: SparkSession, folder: str, name: str, emit) -> str:
     return f"{target}/out"
 
 
-def _fact_rows(records: DataFrame) -> DataFrame:
-    m = decode_messages(records)
-    return m.select(
-        "partition", "offset",
+def copy_group() -> F.Column:
+    """What a record shares with its redelivered copies; a record without a value has none."""
+    return F.struct("partition", F.col("key").alias("k"),
+                    F.when(F.col("value").isNotNull(), F.sha2(F.col("value"), 256)).alias("v"),
+                    F.when(F.col("value").isNull(), F.col("offset")).alias("lone"))
+
+
+def fact_rows(decoded: DataFrame, *others: str) -> DataFrame:
+    """One sales fact per decoded message, with any ``others`` of its columns."""
+    return decoded.select(
+        "partition", "offset", *others,
         cast_iso_date_or_fail("sale_date_sql", record_where()).alias("sale_date"),
         "customer_id", "seller_id", "product_id", "store_id", "supplier_id",
         F.col("sale_quantity").alias("quantity"),
@@ -160,7 +164,7 @@ def _fact_rows(records: DataFrame) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sales fact: one appended row per deduplicated valid message."""
-    out = _dedup_append(spark, folder, "facts", _fact_rows)
+    out = _dedup_append(spark, folder, "facts", lambda records: fact_rows(decode_messages(records)))
     return spark.read.parquet(out).drop("batch")
 
 
