@@ -1,11 +1,15 @@
 """Quality rules: per-document word rules and cross-document line frequency.
 
 Lines are normalised and hashed, and for every host (the documents' source) the
-different documents that hold a line are counted.  Lines above the limit are
-boilerplate: menus, notices, licences, passages pasted everywhere.  A document
-that keeps too little text once they are gone is depleted and rejected.  Copies
-of one text count as one document, so a text is not taken for boilerplate
-because it was stored many times.
+different documents that hold a line are counted.  Lines in more than a share of
+the host's documents are boilerplate: menus, notices, licences, passages pasted
+everywhere.  A document that keeps too little text once they are gone is depleted
+and rejected.  Copies of one text count as one document, and so do near copies, so
+a text is not taken for boilerplate because it was stored many times.
+
+Near copies are told from pages around one menu by their words.  Of all short
+passages of a document the smallest and the largest hash are kept; an edit rarely
+changes both, while pages with text of their own mostly differ in both.
 
 Everything is DataFrame functions.  A document's lines are shuffled as 64-bit
 hashes, never as text, and are counted before the shuffle where a line is common.
@@ -33,8 +37,11 @@ class Rules:
     least_words: int = 20
     window_words: int = 8
     repeated_percent: int = 30
-    # Different documents of one host that may hold the same line.
+    # Different documents of one host that may hold the same line: this many, or this share if that is more.
     line_documents: int = 20
+    line_share: float = 0.02
+    # A document with at least this share of its characters in lines that few others hold is no near copy.
+    own_share: float = 2 / 3
     # Share of a document's own distinct lines, by characters, that must remain.
     remaining_share: float = 0.3
 
@@ -57,19 +64,20 @@ def measure(documents: DataFrame, rules: Rules, id_col: str, text_col: str, host
     span = rules.window_words
     rows = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(id_col, host_col, text_col).alias("row_key"),
-        F.xxhash64(text).alias("text_key"), host.alias("host"), text.alias("text"),
+        F.xxhash64(text).alias("text_key"), F.xxhash64(host).alias("host_key"), host.alias("host"), text.alias("text"),
         F.array_remove(F.split(text, SPACE_RUN), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     rows = rows.select(
-        "id", "row_key", "text_key", F.size("words").cast("long").alias("n_words"),
+        "id", "row_key", "text_key", "host_key", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         lines.alias("lines"), "host", F.transform("words", lambda w: F.xxhash64(w)).alias("windows"))
-    # Hashes of two neighbours give those of two words, then four, then eight.
+    # Hashes of two neighbours give those of two words, then four, then eight; the last but one are the passages.
+    rows = rows.withColumn("passages", F.col("windows"))
     width = 1
     while width < span:
         step = min(width, span - width)
-        rows = rows.withColumn("windows", F.transform(
+        rows = rows.withColumn("passages", F.col("windows")).withColumn("windows", F.transform(
             "windows", lambda h, i: F.xxhash64(h, F.get("windows", i + step))))
         width += step
     rows = rows.withColumn("windows", F.slice("windows", F.lit(1), F.greatest(F.size("windows") - span + 1, F.lit(0))))
@@ -86,13 +94,38 @@ def measure(documents: DataFrame, rules: Rules, id_col: str, text_col: str, host
         F.transform("starts", lambda s, i: F.least(F.lit(span), F.coalesce(F.get("starts", i + 1) - s, F.lit(span)))),
         F.lit(0).cast("long"), lambda total, n: total + n)
     return rows.select(
-        "id", "row_key", "text_key", "n_words", "word_chars", "n_symbols",
+        "id", "row_key", "text_key", "host_key", F.array_min("passages").alias("low"), F.array_max("passages").alias("high"),
+        "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
         F.array_distinct(F.transform("lines", lambda line: F.struct(
             _line_hash(line, F.col("host")).alias("line"), F.length(_normalised(line)).alias("chars")))).alias("lines"))
 
 
+def _common_lines(measured: DataFrame, rules: Rules) -> DataFrame:
+    """(row_key, lost): the boilerplate lines of every document that has any."""
+    hosts = measured.groupBy("host_key").agg(F.countDistinct("text_key").alias("texts"))
+    lines = measured.select("row_key", "text_key", "host_key", F.explode("lines").alias("l")).select(
+        "row_key", "text_key", "host_key", "l.line", "l.chars")
+    # Lines that may be common: near copies still count one by one here.
+    frequent = (lines.groupBy("line").agg(F.countDistinct("text_key").alias("documents"), F.min("host_key").alias("host_key"))
+                .where(F.col("documents") > rules.line_documents).join(hosts, "host_key")
+                .withColumn("limit", F.greatest(F.lit(float(rules.line_documents)), rules.line_share * F.col("texts")))
+                .where(F.col("documents") > F.col("limit")).select("line", "limit"))
+    shared = (lines.select("row_key", "line", "chars").join(frequent, "line").groupBy("row_key")
+              .agg(F.collect_set(F.struct("line", "chars", "limit")).alias("shared")))
+    held = materialize(shared.join(measured.select(
+        "row_key", "text_key", "low", "high", _chars("lines").alias("chars")), "row_key"), "shared-lines")
+    own = F.col("chars") - _chars("shared") >= rules.own_share * F.col("chars")
+    groups = held.where(~own).groupBy("high").agg(F.min("low").alias("copied"))
+    counted = held.join(groups, "high", "left").select(
+        F.when(own, F.col("text_key")).otherwise(F.col("copied")).alias("text"), F.explode("shared").alias("l"))
+    common = (counted.groupBy("l.line").agg(F.countDistinct("text").alias("documents"), F.min("l.limit").alias("limit"))
+              .where(F.col("documents") > F.col("limit")).select("line"))
+    return (held.select("row_key", F.explode("shared").alias("l")).select("row_key", "l.line", "l.chars").join(common, "line")
+            .groupBy("row_key").agg(F.collect_set(F.struct("line", "chars")).alias("lost")))
+
+
 def judge(documents: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id", text_col: str = "text",
           host_col: str = "source") -> DataFrame:
     """One row per document: id, row_key, the rules' figures, base_failed, common_lines and kept.
@@ -102,12 +135,7 @@ def judge(documents: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id",
     own; repeated rows get equal verdicts.
     """
     measured = materialize(measure(documents, rules, id_col, text_col, host_col), "line-counts")
-    lines = measured.select("row_key", "text_key", F.explode("lines").alias("l")).select(
-        "row_key", "text_key", "l.line", "l.chars")
-    common = (lines.groupBy("line").agg(F.countDistinct("text_key").alias("documents"))
-              .where(F.col("documents") > rules.line_documents).select("line"))
-    lost = (lines.join(common, "line").groupBy("row_key")
-            .agg(F.collect_set(F.struct("line", "chars")).alias("lost")))
+    lost = _common_lines(measured, rules)
     failed = (F.col("n_words") < rules.least_words) | (
         100 * F.col("n_repeat_words") > rules.repeated_percent * F.col("n_words"))
     none = F.array().cast("array<struct<line:bigint,chars:int>>")
