@@ -1,15 +1,16 @@
 """Find credentials in text, with a random forest that removes false positives.
 
-Every run of 16 or more key characters with a digit is a candidate.  A random
-forest judges it by its length, the changes between its character classes, how
+Every run of 16 or more key characters with a digit is a candidate, and so is any
+value, however short, that is assigned to a credential's name: quoted, in a URL or
+an environment file, or alone on a line of YAML.  A random forest judges it by its length, the changes between its character classes, how
 much of it dictionary words cover, whether it is part of a path, and the words
 before it.  The forest is fitted on labelled findings and then written out as a
 column expression, so the scan is a single pass without any shuffle.
 
 Labelled findings are a table of (secret, before, label).  Where no reviewed
 table is at hand, :func:`likely_findings` labels a bounded sample of the
-documents' own candidates: quoted values assigned to a credential's name are
-secrets, all others are not.
+documents' own candidates: values assigned to a credential's name are secrets, all
+others are not.
 """
 
 from __future__ import annotations
@@ -25,19 +26,33 @@ from ..workspace import materialize
 from .batches import free_name
 from .trees import Node, read_tree, tree_column
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]{0,128}[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
+KEY = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,128}[0-9])[A-Za-z0-9+/_\-]{16,}"
+       r"(?:={1,2}(?![A-Za-z0-9+/_=\-\"'`$]))?")
+# Names whose values are secrets whatever they look like; "author" and "tokenizer" are none.
+NAME = (r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|api.?key|access.?key|private.?key|secret.?key"
+        r"|auth|authorization)(?:[_\-]?[0-9]{1,3})?[\"'`]?")
+# Calls, references to variables and words that stand for no value.
+NO_VALUE = r"(?!\$[{(A-Z]|[<{\[(=]|[\w.]{1,64}\(|(?i:true|false|null|none|nil|undefined|yes|no)\b)"
+ASSIGNED_VALUE = (
+    r"(?<=[=:\s\"'`])(?<=[=:]\s{0,4}[\"'`]?)(?:"
+    r"(?<=" + NAME + r"\s{0,4}[=:]\s{0,4}[\"'`])[^\"'`\s][^\"'`\n]*(?=[\"'`])"
+    r"|(?<=" + NAME + r"[ \t]{0,4}=[ \t]{0,4})" + NO_VALUE + r"[^\s\"'`&]*[^\s\"'`&,;.)\]}>]"
+    r"|(?<=(?:^|\n)[ \t\-]{0,16}[\w.\-]{0,24}" + NAME + r":[ \t]{1,4})" + NO_VALUE + r"[^\s\"'`]+(?=[ \t\r]*(?:\n|\z|#)))")
+CANDIDATE = ASSIGNED_VALUE + "|" + KEY
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth|bearer)"
 DIGEST = r"(?i)(sha|md5|commit|checksum|digest|etag|uuid|revision|integrity)"
 ASSIGNED = r"[=:]\s*[\"'`]?$"
-QUOTED_ASSIGNMENT = CREDENTIAL + r"[A-Za-z_\-]*\s*[=:]\s*[\"'`]$"
+CREDENTIAL_ASSIGNMENT = NAME + r"\s*[=:]\s*[\"'`]?$|" + CREDENTIAL + r"[A-Za-z_\-]*\s*[=:]\s*[\"'`]$"
 # Words that make up names, paths and placeholders rather than keys.
 DICTIONARY = ("example", "sample", "test", "dummy", "your", "here", "change", "placeholder", "image", "file",
               "static", "assets", "content", "index", "page", "user", "name", "data", "version", "release",
               "the", "and", "for", "with", "tion", "ment", "ing", "http", "www", "com")
 CONTEXT_CHARS = 48
+# Shorter secrets may be ordinary words, and are replaced only where they are assigned.
+LONG_SECRET = 16
 # Labelled findings that the forest is fitted on, and its size.
 SAMPLE_FINDINGS, TREES, DEPTH = 20_000, 20, 5
-FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "credential", "digest", "assigned")
+FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "credential", "digest", "assigned", "named")
 
 
 def candidates(text: Column) -> Column:
@@ -59,7 +74,8 @@ def _features(found: Column) -> Column:
     values = (size, changes / size, without("[0-9]") / size, without("[A-Z]") / size,
               without("(?i)" + "|".join(DICTIONARY)) / size,
               (before.rlike(r"[/\\.]$") | secret.rlike("/.*/")).cast("double"), before.rlike(CREDENTIAL).cast("double"),
-              before.rlike(DIGEST).cast("double"), before.rlike(ASSIGNED).cast("double"))
+              before.rlike(DIGEST).cast("double"), before.rlike(ASSIGNED).cast("double"),
+              before.rlike(CREDENTIAL_ASSIGNMENT).cast("double"))
     return F.struct(*[F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in zip(FEATURES, values, strict=True)])
 
 
@@ -69,7 +85,7 @@ def likely_findings(documents: DataFrame, text_col: str = "text", limit: int = S
                         .select("f.secret", "f.before").distinct(), "candidates")
     one_in = max(1, math.ceil(found.count() / limit))
     return (found.where(F.pmod(F.xxhash64("secret", "before"), F.lit(one_in)) == 0)
-            .withColumn("label", F.col("before").rlike(QUOTED_ASSIGNMENT).cast("int")))
+            .withColumn("label", F.col("before").rlike(CREDENTIAL_ASSIGNMENT).cast("int")))
 
 
 def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Node]:
@@ -84,7 +100,7 @@ def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Nod
     if rows["label"].nunique() < 2:
         return [Node(value=float(rows["label"].max()) if len(rows) else 0.0)]
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spark.createDataFrame(rows))
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(table)
+    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=7).fit(table)
     return [read_tree(t._java_obj.rootNode(), share_of_class=1) for t in model.trees]
 
 
@@ -110,9 +126,20 @@ def scan(documents: DataFrame, forest: list[Node], id_col: str = "doc_id", text_
             .select("id", "f.*").withColumn("is_secret", F.col("probability") >= least))
 
 
+def _without(text: Column, secret: Column, mark: str) -> Column:
+    quoted = F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    assigned = F.concat(F.lit(r"([=:]\s{0,4}[\"'`]?)\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
+    escaped = mark.replace("\\", r"\\").replace("$", r"\$")
+    return F.when(F.length(secret) >= LONG_SECRET, F.replace(text, secret, F.lit(mark))).otherwise(
+        F.regexp_replace(text, assigned, F.lit("$1" + escaped)))
+
+
 def redact(documents: DataFrame, forest: list[Node], text_col: str = "text", least: float = 0.5,
            mark: str = "[secret]") -> DataFrame:
-    """All documents, with every occurrence of their secrets replaced; other columns stay as they are."""
+    """All documents, with their secrets replaced; other columns stay as they are.
+
+    Secrets of at least LONG_SECRET characters go wherever they occur, shorter ones where they are assigned.
+    """
     found = free_name(documents, "secrets")
     secrets = F.transform(F.filter(scored(F.col(text_col), forest), lambda f: f["probability"] >= least),
                           lambda f: f["secret"])
@@ -120,5 +147,5 @@ def redact(documents: DataFrame, forest: list[Node], text_col: str = "text", lea
     ordered = F.array_sort(secrets, lambda a, b: F.length(b) - F.length(a))
     return (documents.withColumn(found, ordered)
             .withColumn(text_col, F.when(F.size(found) > 0, F.aggregate(
-                found, F.col(text_col), lambda text, s: F.replace(text, s, F.lit(mark)))).otherwise(F.col(text_col)))
+                found, F.col(text_col), lambda text, s: _without(text, s, mark))).otherwise(F.col(text_col)))
             .select(documents.columns))
