@@ -50,8 +50,9 @@ DICTIONARY = ("example", "sample", "test", "dummy", "your", "here", "change", "p
 CONTEXT_CHARS = 48
 # Shorter secrets may be ordinary words, and are replaced only where they are assigned.
 LONG_SECRET = 16
-# Labelled findings that the forest is fitted on, and its size.
-SAMPLE_FINDINGS, TREES, DEPTH = 20_000, 20, 5
+# Findings that the forest is fitted on: at most about so many secrets, and so many others.
+SAMPLE_SECRETS, SAMPLE_FINDINGS = 10_000, 20_000
+TREES, DEPTH = 20, 5
 FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "credential", "digest", "assigned", "named")
 
 
@@ -79,13 +80,20 @@ def _features(found: Column) -> Column:
     return F.struct(*[F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in zip(FEATURES, values, strict=True)])
 
 
-def likely_findings(documents: DataFrame, text_col: str = "text", limit: int = SAMPLE_FINDINGS) -> DataFrame:
-    """About ``limit`` of the documents' different candidates, chosen by hash, with labels from their context."""
+def likely_findings(documents: DataFrame, text_col: str = "text", limit: int = SAMPLE_FINDINGS,
+                    secrets: int = SAMPLE_SECRETS) -> DataFrame:
+    """The documents' different candidates with labels from their context, chosen by hash.
+
+    About ``secrets`` of those labelled as secrets and ``limit`` of the others are
+    chosen, or all if there are fewer, so rare secrets are in the sample of any corpus.
+    """
     found = materialize(documents.select(F.explode(candidates(F.col(text_col))).alias("f"))
-                        .select("f.secret", "f.before").distinct(), "candidates")
-    one_in = max(1, math.ceil(found.count() / limit))
-    return (found.where(F.pmod(F.xxhash64("secret", "before"), F.lit(one_in)) == 0)
-            .withColumn("label", F.col("before").rlike(CREDENTIAL_ASSIGNMENT).cast("int")))
+                        .select("f.secret", "f.before").distinct()
+                        .withColumn("label", F.col("before").rlike(CREDENTIAL_ASSIGNMENT).cast("int")), "candidates")
+    counts = dict(found.groupBy("label").count().collect())
+    one_in = F.when(F.col("label") == 1, max(1, math.ceil(counts.get(1, 0) / secrets))).otherwise(
+        max(1, math.ceil(counts.get(0, 0) / limit)))
+    return found.where(F.pmod(F.xxhash64("secret", "before"), one_in) == 0)
 
 
 def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Node]:
