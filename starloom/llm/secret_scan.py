@@ -16,6 +16,7 @@ others are not.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -48,6 +49,7 @@ DICTIONARY = ("example", "sample", "test", "dummy", "your", "here", "change", "p
               "static", "assets", "content", "index", "page", "user", "name", "data", "version", "release",
               "the", "and", "for", "with", "tion", "ment", "ing", "http", "www", "com")
 CONTEXT_CHARS = 48
+MARK = "\x01"
 # Shorter secrets may be ordinary words, and are replaced only where they are assigned.
 LONG_SECRET = 16
 # Findings that the forest is fitted on: at most about so many secrets, and so many others.
@@ -56,12 +58,23 @@ TREES, DEPTH = 20, 5
 FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "credential", "digest", "assigned", "named")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def candidates(text: Column) -> Column:
-    """The text's different candidates, each with the characters before its first occurrence."""
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-    return F.transform(found, lambda c: F.struct(
-        c.alias("secret"), F.right(F.substring_index(F.split_part(text, c, F.lit(1)), "\n", -1),
-                                   F.lit(CONTEXT_CHARS)).alias("before")))
+    """Every occurrence of a candidate in the text, with the characters before it on its line."""
+    # One pass of the pattern marks the candidates, which are then every second piece between marks.
+    marked = F.regexp_replace(F.translate(text, MARK, " "), f"({CANDIDATE})", f"{MARK}$1{MARK}")
+
+    def piece(pieces: Column, i: Column) -> Column:
+        return F.when(i >= 0, F.get(pieces, i)).otherwise("")
+
+    # What lies before a candidate may itself end in one, such as a long name.
+    return _once(F.split(marked, MARK), lambda pieces: F.filter(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.struct(
+        p.alias("secret"), F.right(F.substring_index(F.concat(piece(pieces, i - 3), piece(pieces, i - 2), piece(pieces, i - 1)), "\n", -1),
+                                   F.lit(CONTEXT_CHARS)).alias("before")))), lambda c: c.isNotNull()))
 
 
 def _features(found: Column) -> Column:
@@ -87,7 +100,7 @@ def likely_findings(documents: DataFrame, text_col: str = "text", limit: int = S
     About ``secrets`` of those labelled as secrets and ``limit`` of the others are
     chosen, or all if there are fewer, so rare secrets are in the sample of any corpus.
     """
-    found = materialize(documents.select(F.explode(candidates(F.col(text_col))).alias("f"))
+    found = materialize(documents.select(F.explode_outer(candidates(F.col(text_col))).alias("f")).where(F.col("f").isNotNull())
                         .select("f.secret", "f.before").distinct()
                         .withColumn("label", F.col("before").rlike(CREDENTIAL_ASSIGNMENT).cast("int")), "candidates")
     counts = dict(found.groupBy("label").count().collect())
@@ -113,12 +126,12 @@ def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Nod
 
 
 def scored(text: Column, forest: list[Node]) -> Column:
-    """The text's candidates as an array of (secret, before, probability)."""
+    """Every occurrence of the text's candidates as an array of (secret, probability, before)."""
     def vote(f: Column) -> Column:
         values = [f["features"][name] for name in FEATURES]
         total = sum((tree_column(t, values) for t in forest), F.lit(0.0))
-        return F.struct(f["found"]["secret"].alias("secret"), f["found"]["before"].alias("before"),
-                        (total / len(forest)).alias("probability"))
+        return F.struct(f["found"]["secret"].alias("secret"), (total / len(forest)).alias("probability"),
+                        f["found"]["before"].alias("before"))
 
     described = F.transform(candidates(text), lambda c: F.struct(c.alias("found"), _features(c).alias("features")))
     return F.transform(described, vote)
@@ -128,10 +141,13 @@ def scan(documents: DataFrame, forest: list[Node], id_col: str = "doc_id", text_
          least: float = 0.5) -> DataFrame:
     """One row per document and different candidate: id, secret, before, probability, is_secret.
 
-    Texts without a candidate, empty ones and NULL give no row.
+    A candidate that occurs more than once is judged at each place, and the most
+    suspicious one counts.  Texts without a candidate, empty ones and NULL give no row.
     """
-    return (documents.select(F.col(id_col).alias("id"), F.explode(scored(F.col(text_col), forest)).alias("f"))
-            .select("id", "f.*").withColumn("is_secret", F.col("probability") >= least))
+    last = _once(F.sort_array(scored(F.col(text_col), forest)), lambda found: F.filter(
+        found, lambda f, i: ~f["secret"].eqNullSafe(F.get(found, i + 1)["secret"])))
+    return (documents.select(F.col(id_col).alias("id"), F.explode_outer(last).alias("f")).where(F.col("f").isNotNull())
+            .select("id", "f.secret", "f.before", "f.probability").withColumn("is_secret", F.col("probability") >= least))
 
 
 def _without(text: Column, secret: Column, mark: str) -> Column:
@@ -149,8 +165,8 @@ def redact(documents: DataFrame, forest: list[Node], text_col: str = "text", lea
     Secrets of at least LONG_SECRET characters go wherever they occur, shorter ones where they are assigned.
     """
     found = free_name(documents, "secrets")
-    secrets = F.transform(F.filter(scored(F.col(text_col), forest), lambda f: f["probability"] >= least),
-                          lambda f: f["secret"])
+    secrets = F.array_distinct(F.transform(
+        F.filter(scored(F.col(text_col), forest), lambda f: f["probability"] >= least), lambda f: f["secret"]))
     # Longer secrets first, as one may be part of another.
     ordered = F.array_sort(secrets, lambda a, b: F.length(b) - F.length(a))
     return (documents.withColumn(found, ordered)
