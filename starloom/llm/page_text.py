@@ -39,12 +39,13 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr iframe legend li main menu nav ol p pre search section select summary "
     "table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page.  Of these only an svg can close itself.
 HIDDEN = ("script", "style", "template", "noscript", "title", "textarea", "svg", "object")
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<(" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(" + "|".join(HIDDEN) + r")(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!][^<>]*\Z", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
