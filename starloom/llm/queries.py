@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, line_quality, ngram_model, packing, page_text, secret_scan, sharding, simhash, toxicity, vector_search
+from . import (bpe, hard_negatives, line_quality, ngram_model, packing, page_text, passages, secret_scan, sharding, simhash,
+               toxicity, vector_codes, vector_search)
+from ..workspace import materialize
 from .batches import read_documents
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -94,3 +96,27 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_documents(spark, folder, "pages")
     found = page_text.extract(pages, page_text.fit(pages))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    found = passages.remove_repeats(read_documents(spark, folder), length=50)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-byte code of every vector, its error, and the error of all vectors with the same label."""
+    vectors = read_documents(spark, folder, "embeddings")
+    books = vector_codes.fit(vectors, parts=16, entries=64, rounds=2)
+    coded = materialize(vector_codes.encode(vectors, books), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.checksum(books)).alias("codebooks_sha256"))
+
+
+def negatives_for_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is moved on, as if it were mistaken."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_documents(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

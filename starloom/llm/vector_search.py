@@ -21,25 +21,20 @@ from pyspark.sql import functions as F
 
 from ..workspace import materialize
 from .batches import map_batches, map_rows
+from .vectors import EXACT, products, usable, whole
 
 BUCKET_VECTORS, BLOCK_QUERIES = 4096, 256
 # From this cosine on, coordinates prune more than they cost; so many are compared.
 COORDINATE_COSINE, COORDINATES = 0.5, 3
-# Sums of products up to here are exact in floating point.
-EXACT = 2.0 ** 53
 GROUP_FIELDS = "ids array<long>, width long, longest double, rows binary"
 
 
 def scaled(vectors: DataFrame, is_query: Column, scale: int, id_col: str, vector_col: str) -> DataFrame:
     """(id, asks, vector, length): components as whole numbers, without vectors that are not wholly finite."""
-    v = F.transform(vector_col, lambda x: x.cast("double"))
-    usable = F.col(vector_col).isNotNull() & F.forall(
-        v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    # Larger numbers have no fraction left to cut.
-    whole = F.transform(v, lambda x: F.when(F.abs(x * scale) < EXACT, F.floor(x * scale).cast("double")).otherwise(x * scale))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    return (vectors.where(usable).select(F.col(id_col).cast("long").alias("id"),
-                                          F.coalesce(is_query, F.lit(False)).alias("asks"), whole.alias("vector"))
+    return (vectors.where(usable(vector_col))
+            .select(F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("asks"),
+                    whole(vector_col, scale).alias("vector"))
             .where("id is not null").withColumn("length", length))
 
 
@@ -50,7 +45,7 @@ def grouped(vectors: DataFrame, size: int) -> DataFrame:
         ids, rows, lengths = (batch.column(n).to_pylist() for n in ("id", "vector", "length"))
         for at in range(0, len(ids), size):
             part = rows[at:at + size]
-            table = np.zeros((len(part), max(map(len, part))))
+            table = np.zeros((len(part), max(1, *map(len, part))))
             for i, row in enumerate(part):
                 table[i, :len(row)] = row
             for name, value in (("ids", ids[at:at + size]), ("width", table.shape[1]),
@@ -70,13 +65,6 @@ def _table(row: dict, side: str, width: int) -> np.ndarray:
     return np.pad(own, ((0, 0), (0, width - own.shape[1])))
 
 
-def _products(table: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
-    if exact:
-        return (table @ query).astype(np.int64)
-    whole = [sum(int(a) * int(b) for a, b in zip(row, query, strict=True)) for row in table]
-    return np.array([min(max(x, -2 ** 63), 2 ** 63 - 1) for x in whole], np.int64)
-
-
 def _best(row: dict, k: int) -> list[tuple[int, int, int]]:
     """(query, vector, score): the k best of one bucket for each query of one block."""
     width = max(row["q_width"], row["v_width"])
@@ -105,7 +93,7 @@ def _best(row: dict, k: int) -> list[tuple[int, int, int]]:
                         low = -1 - 1e-9
                     kept &= (units[:, c] >= low) & (units[:, c] <= high)
         at = np.flatnonzero(kept)
-        scores = _products(table[at], query, size * lengths.max() < EXACT)
+        scores = products(table[at], query, size * lengths.max() < EXACT)
         if least is not None:
             at, scores = at[scores >= least], scores[scores >= least]
         order = np.lexsort((ids[at], -scores))[:k]
@@ -127,14 +115,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
 
     Candidates are all vectors whose id is not the query's own.  Vectors that are
     NULL or hold a NULL or non-finite component take no part, and missing
-    components of shorter vectors count as zero.
+    components of shorter vectors count as zero.  A repeated row is a candidate as often
+    as it occurs, while an id asks once, with its smallest vector.  An empty table gives
+    an empty result, and columns other than the two named are ignored.
     """
     rows = materialize(scaled(vectors, is_query, scale, id_col, vector_col), "vectors")
     size = rows.count()
     parts = max(1, -(-size // BUCKET_VECTORS))
     buckets = materialize(_named(grouped(rows.repartitionByRange(parts, F.desc("length"), "id")
                                         .sortWithinPartitions(F.desc("length"), "id"), BUCKET_VECTORS), "v"), "buckets")
-    asked = materialize(_named(grouped(rows.where("asks"), BLOCK_QUERIES), "q"), "queries")
+    queries = (rows.where("asks").groupBy("id").agg(F.min(F.struct("vector", "length")).alias("row"))
+               .select("id", "row.vector", "row.length"))
+    asked = materialize(_named(grouped(queries, BLOCK_QUERIES), "q"), "queries")
     longest = buckets.orderBy(F.desc("v_longest")).limit(1)
     nothing = F.transform("q_ids", lambda _: F.lit(None).cast("long"))
     first = _search(asked.crossJoin(longest).withColumn("thresholds", nothing), k)
