@@ -56,7 +56,7 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
     """Valid messages with the 50 declared fields typed.
 
     ``keep`` lists record columns carried through (default: key, topic,
-    partition, offset, timestamp).  Invalid messages are dropped; use
+    partition, offset, timestamp, and position if the records have one).  Invalid messages are dropped; use
     :func:`with_validity` to count them.
     """
     return decode_flagged(with_validity(records), keep)
@@ -64,7 +64,8 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def decode_flagged(flagged: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """:func:`decode_messages` over records already flagged by :func:`with_validity`."""
-    keep = keep if keep is not None else ["key", "topic", "partition", "offset", "timestamp"]
+    if keep is None:
+        keep = ["key", "topic", "partition", "offset", "timestamp", *[c for c in flagged.columns if c == "position"]]
     valid = flagged.where(F.col("_valid"))
     typed = [_typed(F.col("_msg")[n], t).alias(n) for n, t in MESSAGE_FIELDS]
     return valid.select(*keep, *typed)

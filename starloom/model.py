@@ -76,6 +76,11 @@ TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# The record header that carries a line's position, as decimal text.
+POSITION_HEADER = "position"
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+
 _BIG = T.LongType()
 _INT = T.IntegerType()
 _DBL = T.DoubleType()

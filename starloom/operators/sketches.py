@@ -44,9 +44,8 @@ def _summarise(k: int):
             rows += len(pdf)
             batch = pdf["k"].value_counts(dropna=False)
             summary = _prune(summary.add(batch, fill_value=0).astype("int64"), k)
-        # The task's row count travels with its first counter.
-        yield pd.DataFrame({"k": summary.index.astype(object), "c": summary.values,
-                            "rows": [rows] * (len(summary) > 0) + [0] * (len(summary) - 1)})
+        # The task's row count has a row of its own, since a task of rare keys ends without counters.
+        yield pd.DataFrame({"k": [*summary.index, None], "c": [*summary.to_numpy(), 0], "rows": [0] * len(summary) + [rows]})
     return run
 
 
@@ -58,7 +57,7 @@ def misra_gries_top(df: DataFrame, key_col: str, capacity: int, min_share: float
     """
     keys = df.select(F.col(key_col).alias("k"))
     partial = materialize(keys.mapInPandas(_summarise(capacity), "k string, c long, rows long"), "counters")
-    merged = partial.groupBy("k").agg(F.sum("c").alias("c"))
+    merged = partial.where("rows = 0 and c > 0").groupBy("k").agg(F.sum("c").alias("c"))
     top = merged.orderBy(F.col("c").desc()).limit(capacity + 1).collect()
     cut = top[capacity]["c"] if len(top) > capacity else 0
     total = partial.agg(F.sum("rows")).first()[0] or 0

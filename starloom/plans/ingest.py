@@ -71,16 +71,19 @@ def ordered_lines(lines: DataFrame, dimensions: list[str] | None = None) -> Data
     return global_rank(line_facts(matching_lines(lines), dimensions), ["src_file", "row_no"], "seq")
 
 
-def with_line_status(ordered: DataFrame) -> DataFrame:
+def with_line_status(ordered: DataFrame, known_bad: DataFrame | None = None) -> DataFrame:
     """Add ``status`` and ``bad_field`` from each line's first bad number field.
 
     A file's first line with a bad field is 'bad', earlier lines 'kept', later
     lines 'skipped'.  The per-file minimum is one row per file and is combined
     on the map side, so one huge file does not make one huge task; no global
-    order of the lines is needed.
+    order of the lines is needed.  ``known_bad`` holds (src_file, row_no) of bad lines
+    met before, where a file comes in several parts.
     """
-    first_bad = (ordered.where(F.col("line_bad_field").isNotNull())
-                 .groupBy("src_file").agg(F.min("row_no").alias("_bad_row")))
+    bad = ordered.where(F.col("line_bad_field").isNotNull()).select("src_file", "row_no")
+    if known_bad is not None:
+        bad = bad.unionByName(known_bad)
+    first_bad = bad.groupBy("src_file").agg(F.min("row_no").alias("_bad_row"))
     joined = ordered.join(first_bad, "src_file", "left")
     status = (F.when(F.col("_bad_row").isNull() | (F.col("row_no") < F.col("_bad_row")), "kept")
               .when(F.col("row_no") == F.col("_bad_row"), "bad")

@@ -25,6 +25,8 @@ from ..sources.topic import read_topic_table
 
 # Arrival order of messages.
 ARRIVAL = ["timestamp", "partition", "offset"]
+# What decides which message wins: the line's position where messages carry one, else arrival.
+WRITE_ORDER = ["position", *ARRIVAL]
 
 
 def record_where() -> F.Column:
@@ -47,14 +49,15 @@ def message_attribute(dim: Dimension, stored: str, field: str) -> F.Column:
 def dimension_rows(decoded: DataFrame, dim: Dimension, stamp: F.Column | None = None) -> DataFrame:
     """Rows a batch of decoded messages writes to ``dim``: id not NULL, mapped columns.
 
-    Each row carries the arrival order columns and ``created_at`` (``stamp``,
+    Each row carries the columns of WRITE_ORDER and ``created_at`` (``stamp``,
     by default the record's own timestamp).
     """
     stamp = stamp if stamp is not None else F.col("timestamp")
+    position = F.col("position") if "position" in decoded.columns else F.lit(None).cast("long")
     return decoded.where(F.col(dim.id_column).isNotNull()).select(
         dim.id_column,
         *[message_attribute(dim, stored, field).alias(stored) for stored, field in dim.attributes],
-        *ARRIVAL, stamp.alias("created_at"))
+        position.alias("position"), *ARRIVAL, stamp.alias("created_at"))
 
 
 

@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..model import DEFAULT_TOPIC, TOPIC_RECORD_SCHEMA
+from ..model import DEFAULT_TOPIC, HEADERS, POSITION_HEADER, TOPIC_RECORD_SCHEMA
 from .files import is_folder
 from .lines import read_table, table_path
 
@@ -29,6 +30,7 @@ class TopicSource:
     ``kafka_servers`` set: a Kafka subscription.  Otherwise ``path`` is a
     folder of Kafka-layout Parquet files, optionally narrowed by
     ``file_glob``; ``files_per_trigger`` bounds the files per micro-batch.
+    ``line_order`` adds the column ``position`` from the records' headers.
     """
 
     topic: str = DEFAULT_TOPIC
@@ -37,6 +39,7 @@ class TopicSource:
     kafka_servers: str | None = None
     files_per_trigger: int | None = None
     kafka_options: dict = field(default_factory=dict)
+    line_order: bool = False
 
 
 def read_topic_table(spark: SparkSession, folder: str, name: str = "topic_records",
@@ -55,18 +58,31 @@ def folder_source(spark: SparkSession, folder: str, name: str = "topic_records",
                        files_per_trigger=files_per_trigger)
 
 
+def _with_position(records: DataFrame) -> DataFrame:
+    """The headers replaced by the position they carry; NULL without one."""
+    header = F.get(F.filter("headers", lambda h: h["key"] == POSITION_HEADER), F.lit(0))["value"]
+    return records.withColumn("position", header.cast("string").try_cast("long")).drop("headers")
+
+
 def topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The topic as an unbounded table, read from the earliest offset."""
+    records = _record_stream(spark, source)
+    return _with_position(records) if source.line_order else records
+
+
+def _record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.kafka_servers:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source.kafka_servers)
                   .option("subscribe", source.topic)
                   .option("startingOffsets", "earliest")
-                  .option("failOnDataLoss", "true"))
+                  .option("failOnDataLoss", "true")
+                  .option("includeHeaders", str(source.line_order).lower()))
         for k, v in source.kafka_options.items():
             reader = reader.option(k, v)
         return reader.load()
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+    fields = [*TOPIC_RECORD_SCHEMA.fields, HEADERS] if source.line_order else TOPIC_RECORD_SCHEMA.fields
+    reader = spark.readStream.schema(T.StructType(fields))
     if source.file_glob:
         reader = reader.option("pathGlobFilter", source.file_glob)
     per_trigger = source.files_per_trigger or spark.conf.get(FILES_PER_TRIGGER, None)

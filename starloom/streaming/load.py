@@ -1,7 +1,7 @@
 """Streaming load of the five dimension tables from the message topic.
 
-One read of the stream feeds all five tables: each micro-batch is decoded
-once, cached, checked against the star's column limits, and written to the
+One read of the stream feeds all five tables: each micro-batch is parsed
+once, cached, counted, checked against the star's column limits, and written to the
 five tables in one job (:class:`DimensionStore`) before being released.  A batch
 writes into its own ``load=<L>/batch=<B>`` folders, so a batch retried after a failure overwrites exactly what it wrote before; with
 the checkpointed offsets this makes a restart resume without loss or double
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import decode_flagged, with_validity
 from ..model import DIMENSIONS, Dimension
-from ..plans.topic import ARRIVAL, dimension_rows, violating_writes
+from ..plans.topic import WRITE_ORDER, dimension_rows, violating_writes
 from ..sinks.tables import path_exists
 from ..sources.files import matching_paths
 from ..sources.topic import TopicSource, folder_source, read_topic_table, topic_stream
@@ -61,7 +61,7 @@ class DimensionStore:
         """The latest row of every (table, key), with its earliest stamp."""
         values = [c for c in rows.columns if c not in ("table", "key", "created_at")]
         last = rows.groupBy("table", "key").agg(
-            F.max_by(F.struct(*values), F.struct(*ARRIVAL)).alias("_last"),
+            F.max_by(F.struct(*values), F.struct(*WRITE_ORDER)).alias("_last"),
             F.min("created_at").alias("created_at"))
         return last.select("table", "key", "_last.*", "created_at")
 
@@ -130,7 +130,7 @@ class DimensionStore:
             return spark.createDataFrame([], f"{dim.id_column} long, " + ", ".join(
                 f"{c} string" for c in cols) + ", created_at timestamp")
         last = history.where(F.col("table") == dim.table).groupBy("key").agg(
-            F.max_by(F.struct(*cols), F.struct(*ARRIVAL)).alias("_last"),
+            F.max_by(F.struct(*cols), F.struct(*WRITE_ORDER)).alias("_last"),
             F.min("created_at").alias("created_at"))
         return last.select(F.col("key").alias(dim.id_column),
                            *[F.col(f"_last.{c}").alias(c) for c in cols], "created_at")
@@ -170,13 +170,12 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
                 settings: LoadSettings) -> None:
     """Decode one micro-batch and upsert it into the five dimension tables."""
     records = with_validity(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    decoded = decode_flagged(records).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_flagged(records)
     try:
-        counts = records.agg(F.count(F.lit(1)).alias("records"),
-                             F.sum((~F.col("_valid")).cast("long")).alias("skipped"))
-        counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{target}/_load_counts/load={load_id}/batch={batch_id:012d}")
-        records.unpersist()
+        counts = records.groupBy("partition").agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_valid")).alias("skipped"))
+        counts.write.mode("overwrite").parquet(f"{target}/progress/load={load_id}/batch={batch_id:012d}")
         violations = violating_writes(decoded)
         if settings.on_violation == "fail":
             first = violations.limit(1).collect()
@@ -193,7 +192,6 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, load_id: str,
             store.compact(batch.sparkSession)
     finally:
         records.unpersist()
-        decoded.unpersist()
     if settings.stop_after_batches is not None and batch_id + 1 >= settings.stop_after_batches:
         raise StopAfterBatches(f"stopped after batch {batch_id}")
 
@@ -341,6 +339,21 @@ def dimension_history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return read_dimensions(spark, target, with_stamp=True)["dim_supplier"]
 
 
+def load_progress(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
+    """What each micro-batch of a load read from each partition, and how much of it was no valid message."""
+    fields = "partition int, first_offset long, last_offset long, records long, skipped long, batch long"
+    root = f"{target}/progress/load={load_id_of(checkpoint)}"
+    found = spark.read.schema(fields).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], fields)
+    return found.select(F.col("batch").alias("batch_id"), "partition", "first_offset", "last_offset", "records", "skipped")
+
+
+def stream_load_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The micro-batches of a load of the folder's topic."""
+    target = new_folder(spark, "dims")
+    run_load(spark, folder_source(spark, folder), target, f"{target}/_checkpoint")
+    return load_progress(spark, target, f"{target}/_checkpoint")
+
+
 def load_violation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each write that breaks a column limit, as recorded by the micro-batch that loaded it."""
     target = new_folder(spark, "dims")

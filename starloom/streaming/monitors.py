@@ -239,41 +239,25 @@ def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
 CUSTOMER_ATTRS = [a for a, _ in CUSTOMER.attributes]
 
 
-def _change_batch(df: DataFrame, batch_id: int, target: str) -> None:
-    spark = df.sparkSession
-    m = dimension_rows(decode_messages(df), CUSTOMER).drop("created_at")
-    prev = with_previous(m, "customer_id", ARRIVAL, CUSTOMER_ATTRS)
-    state = UpsertTable(f"{target}/state", "customer_id", CUSTOMER_ATTRS, ARRIVAL, stamp=None)
-    history = _earlier_state(spark, f"{target}/state", batch_id)
-    if history is not None:
-        last = state.reduce(history.drop("load")).select(
-            "customer_id", *[F.col(a).alias(f"_st_{a}") for a in CUSTOMER_ATTRS],
-            F.lit(True).alias("_in_state"))
-        prev = prev.join(last, "customer_id", "left")
-    else:
-        prev = prev.select("*", *[F.lit(None).alias(f"_st_{a}") for a in CUSTOMER_ATTRS],
-                           F.lit(None).cast("boolean").alias("_in_state"))
-    known = F.col("_has_prev") | F.coalesce("_in_state", F.lit(False))
-    differs = F.lit(False)
-    for a in CUSTOMER_ATTRS:
-        before = F.when(F.col("_has_prev"), F.col(f"prev_{a}")).otherwise(F.col(f"_st_{a}"))
-        differs = differs | ~F.col(a).eqNullSafe(before)
-    kind = F.when(~known, "insert").when(differs, "update").otherwise("unchanged")
-    prev.select("partition", "offset", "customer_id", kind.alias("change_kind")).write.mode(
-        "overwrite").parquet(f"{target}/out/batch={batch_id}")
-    state.reduce(m).write.mode("overwrite").parquet(f"{target}/state/batch={batch_id}")
+def _customer_batch(df: DataFrame, batch_id: int, target: str) -> None:
+    rows = dimension_rows(decode_messages(df), CUSTOMER).drop("created_at", "position")
+    rows.write.mode("overwrite").parquet(f"{target}/out/batch={batch_id}")
 
 
 def stream_customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """For each applied customer message: insert, update or unchanged.
 
-    Within a micro-batch each message is compared with the previous message of
-    its id in arrival order (:func:`starloom.operators.sequence.with_previous`);
-    the first message of an id in a batch is compared with the row left by
-    earlier batches.  Exact when batches do not interleave in arrival time.
+    Each micro-batch stores the attributes its messages carry.  The kinds follow when
+    the feed is read, since a message loaded later can have been sent earlier: every
+    message is then compared with the previous one of its id in arrival order.
     """
-    target = _run_batches(spark, folder, "changes", _change_batch)
+    target = _run_batches(spark, folder, "changes", _customer_batch)
     if not path_exists(spark, f"{target}/out"):
         return spark.createDataFrame(
             [], "partition int, offset long, customer_id long, change_kind string")
-    return spark.read.parquet(f"{target}/out").drop("batch")
+    rows = with_previous(spark.read.parquet(f"{target}/out").drop("batch"), "customer_id", ARRIVAL, CUSTOMER_ATTRS)
+    same = F.lit(True)
+    for a in CUSTOMER_ATTRS:
+        same = same & F.col(a).eqNullSafe(F.col(f"prev_{a}"))
+    kind = F.when(~F.col("_has_prev"), "insert").when(same, "unchanged").otherwise("update")
+    return rows.select("partition", "offset", "customer_id", kind.alias("change_kind"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import sequential
 from conftest import data_root
+from starloom.operators.sketches import misra_gries_top
 from starloom.plans import models, quality, topic
 from starloom.plans.ingest import keyed_lines
 from test_keys import _raw_rows
@@ -80,6 +81,15 @@ def test_heavy_hitters_bounds(spark, folder):
         assert abs(est - counts[k]) <= 0.001 * n + 1e-9
 
 
+def test_tasks_of_rare_keys_still_count(spark):
+    """Nine of ten tasks see each key once; a key on 0.3 % of all rows is no heavy hitter."""
+    rare = spark.range(45_000, numPartitions=9).select(F.concat(F.lit("rare-"), "id").alias("k"))
+    rest = spark.range(5_000, numPartitions=1).select(
+        F.when(F.col("id") < 157, "seldom").when(F.col("id") < 1500, "often").otherwise(F.concat(F.lit("r"), "id")).alias("k"))
+    found = misra_gries_top(rare.unionAll(rest), "k", capacity=1000, min_share=0.0075).collect()
+    assert [r.k for r in found] == ["often"]
+
+
 def test_identity_clusters_match_union_find(spark, folder, kept):
     parent = {}
 

@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from starloom.plans.ingest import line_facts, with_line_status
+from starloom.sources.lines import matching_lines
 from starloom.sources.topic import FILES_PER_TRIGGER
-from starloom.streaming import load, monitors
+from starloom.streaming import csv_stream, load, monitors
 
 from test_topic_load import _as_int, _strict
 
@@ -62,7 +64,8 @@ def test_restart_after_each_batch(spark, split_topic, batched):
 
 @pytest.mark.parametrize("job", ["stream_dedup_redelivery", "stream_late_records",
                                  "stream_fact_append", "stream_sales_by_day",
-                                 "stream_hourly_message_counts", "topic_partition_progress"])
+                                 "stream_hourly_message_counts", "topic_partition_progress",
+                                 "stream_customer_change_feed"])
 def test_monitors_do_not_depend_on_batches(spark, split_topic, batched, job):
     whole, split = split_topic
     fn = getattr(monitors, job)
@@ -97,3 +100,38 @@ def test_change_feed_matches_python(spark):
     got = {(r.partition, r.offset): r.change_kind
            for r in monitors.stream_customer_change_feed(spark, folder).collect()}
     assert got == expected
+
+
+def test_progress_covers_every_record_once(spark, split_topic, batched):
+    whole, split = split_topic
+    pdf = pd.read_parquet(f"{whole}/topic_records.parquet")
+    pdf["bad"] = [_strict(v) is None for v in pdf["value"]]
+    rows = load.stream_load_progress(spark, split).orderBy("batch_id", "partition").collect()
+    assert {r.batch_id for r in rows} == {0, 1, 2}
+    ends = {}
+    for r in rows:
+        assert r.first_offset > ends.get(r.partition, -1)
+        ends[r.partition] = r.last_offset
+        part = pdf[(pdf["partition"] == r.partition) & pdf["offset"].between(r.first_offset, r.last_offset)]
+        assert (r.records, r.skipped) == (len(part), part["bad"].sum())
+    assert sum(r.records for r in rows) == len(pdf)
+
+
+def test_ids_do_not_depend_on_how_files_are_stored(spark, small, tmp_path):
+    """Every CSV file's lines lie in both of two stored parts, later lines in the first."""
+    lines = spark.read.parquet(f"{small}/sale_csv_rows.parquet")
+    for part in (1, 0):
+        lines.where(F.col("row_no") % 2 == part).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "sale_csv_rows.parquet"))
+    assert _same(csv_stream.csv_stream_ingest(spark, str(tmp_path)), csv_stream.csv_stream_ingest(spark, small))
+
+
+def test_a_bad_line_ends_its_file_in_later_batches_too(spark, small, tmp_path):
+    lines = spark.read.parquet(f"{small}/sale_csv_rows.parquet")
+    bad = with_line_status(line_facts(matching_lines(lines))).where("status = 'bad'").first()
+    own = lines.where(F.col("src_file") == bad.src_file)
+    target = str(tmp_path)
+    csv_stream.ingest_batch(own.where(F.col("row_no") <= bad.row_no), 0, target)
+    csv_stream.ingest_batch(own.where(F.col("row_no") > bad.row_no), 1, target)
+    assert spark.read.parquet(f"{target}/lines").count() == bad.row_no - 1
+    assert spark.read.parquet(f"{target}/rejects").count() == own.count() - bad.row_no + 1
