@@ -51,3 +51,18 @@ def with_prior_max(df: DataFrame, key: str, order: list[str], value: str, out: s
     joined = local.join(carry, [key, "_pm_b"], "left")
     best = F.greatest("_pm_local", "_pm_carry")
     return joined.withColumn(out, best).drop("_pm_r", "_pm_b", "_pm_local", "_pm_carry")
+
+
+def as_of(events: DataFrame, versions: DataFrame, key: str, order: list[str], version: str) -> DataFrame:
+    """Add ``version`` to ``events``: the number of the key's last version that began before or with the event.
+
+    Both tables have ``key`` and the columns of ``order``.  Version numbers rise with
+    the order, so the version in force is the largest one before the event, once both
+    are brought into one order.  NULL where no version began, or the key is NULL.
+    """
+    begins = versions.select(key, *order, F.lit(0).alias("_is_event"), F.col(version).alias("_begun"))
+    placed = with_prior_max(
+        begins.unionByName(events.where(F.col(key).isNotNull()).withColumn("_is_event", F.lit(1)), allowMissingColumns=True),
+        key, [*order, "_is_event"], "_begun", version).where(F.col("_is_event") == 1)
+    return placed.select(*events.columns, version).unionByName(
+        events.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -93,6 +93,12 @@ def with_line_status(ordered: DataFrame, known_bad: DataFrame | None = None) ->
             .drop("line_bad_field", "_bad_row"))
 
 
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are loaded, without positions and ids, which many reports do not need."""
+    return with_line_status(matching_lines(lines).withColumn("line_bad_field", first_bad_field(NUMBER_FIELDS))).where(
+        F.col("status") == "kept")
+
+
 def assign_line_keys(status_lines: DataFrame, registry: DataFrame | None = None,
                      counters: DataFrame | None = None,
                      dimensions: list[str] | None = None) -> KeyAssignment:

@@ -11,7 +11,7 @@ from ..functions.text import norm, strip_ws
 from ..model import BUSINESS_FIELDS
 from ..sources.lines import is_matching_file, matching_lines
 from ..operators.components import connected_components
-from .ingest import keyed_lines, load_lines
+from .ingest import kept_lines, keyed_lines, load_lines
 
 EMAIL_COLUMNS = ["customer_email", "seller_email", "supplier_email"]
 
@@ -84,7 +84,7 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct customer e-mails per sale month (HyperLogLog++, 1% error)."""
-    kept = keyed_lines(spark, folder).where(F.col("status") == "kept")
+    kept = kept_lines(load_lines(spark, folder))
     d = parse_us_date("sale_date")
     rows = kept.select(d.alias("d"), norm("customer_email").alias("k")).where(F.col("d").isNotNull())
     return rows.groupBy(F.year("d").alias("year"), F.month("d").alias("month")).agg(
@@ -94,7 +94,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, p90 and p99 of finite sale totals per normalised category."""
-    kept = keyed_lines(spark, folder).where(F.col("status") == "kept")
+    kept = kept_lines(load_lines(spark, folder))
     v = coerce_double("sale_total_price")
     rows = kept.select(norm("product_category").alias("category"), v.alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))))

@@ -20,7 +20,7 @@ from ..functions.numbers import coerce_double, coerce_int, to_decimal
 from ..model import DIMENSIONS, Dimension
 from ..operators.ordering import global_rank
 from ..sinks.tables import write_table
-from ..sources.files import stored_version
+from ..sources.files import matching_paths, stored_version
 from ..sources.lines import matching_lines, table_path
 from ..workspace import materialize, new_folder
 from .ingest import line_keys, load_lines
@@ -254,21 +254,32 @@ def store_by_name(spark: SparkSession, star: Star, schema: str = STAR_SCHEMA) ->
 
     Each table has its files in the schema's own folder, so a later session
     finds the rows again even if its catalog does not outlive it.  Loading again
-    replaces the rows.  The five entity dimensions and the fact are stamped with
-    the time of the load.
+    replaces the rows.  The five entity dimensions and the fact carry the time at
+    which a row's key was first stored.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     described = spark.sql(f"DESCRIBE SCHEMA {schema}").where(F.col("info_name") == "Location").first()
     for name in STAR_TABLES:
         rows = star.tables[name]
         if name != "dim_date":
-            rows = rows.withColumn("created_at", F.current_timestamp())
+            rows = _stamped(spark, rows, f"{described['info_value']}/{name}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({columns}) USING parquet "
                   f"LOCATION '{described['info_value']}/{name}'")
         rows.write.insertInto(f"{schema}.{name}", overwrite=True)
 
 
+def _stamped(spark: SparkSession, rows: DataFrame, stored: str) -> DataFrame:
+    """Add ``created_at``: that of the stored row with the same key (the first column), or now."""
+    now = F.current_timestamp()
+    if not matching_paths(spark, f"{stored}/*.parquet"):
+        return rows.withColumn("created_at", now)
+    key = rows.columns[0]
+    # Written apart, since the table is about to be replaced.
+    known = materialize(spark.read.parquet(stored).select(key, F.col("created_at").alias("_known")), "stamps")
+    return rows.join(known, key, "left").withColumn("created_at", F.coalesce("_known", now)).select(*rows.columns, "created_at")
+
+
 # Every sale with the attributes its dimensions hold, undated sales included.
 SALES_DETAIL_SQL = """
 SELECT f.sale_id, d.sale_date, c.email AS customer_email, c.country AS customer_country,
@@ -287,4 +298,5 @@ LEFT JOIN {schema}.dim_supplier su ON f.supplier_id = su.supplier_id
 def star_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star under its schema's name and read every sale back in full."""
     store_by_name(spark, current_star(spark, folder))
-    return spark.sql(SALES_DETAIL_SQL.format(schema=STAR_SCHEMA))
+    # The stored tables may be replaced before the result is read.
+    return materialize(spark.sql(SALES_DETAIL_SQL.format(schema=STAR_SCHEMA)), "sales-detail")

@@ -213,15 +213,15 @@ def key_registry_recovery(spark: SparkSession, folder: str) -> DataFrame:
         "dimension", "natural_key", "id", "ids_seen", "keys_on_id")
 
 
-def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of each customer with the time it was valid.
+def customer_versions(messages: DataFrame) -> DataFrame:
+    """Every version of each customer, with its number and the arrival (ARRIVAL) of its first message.
 
     A message starts a version when an attribute differs from the customer's
     previous message.  Versions are numbered by their rank over all customers,
     so a customer with very many messages is not one task's work.
     """
     attributes = [a for a, _ in CUSTOMER.attributes]
-    rows = dimension_rows(load_messages(spark, folder), CUSTOMER).drop("created_at")
+    rows = dimension_rows(messages, CUSTOMER).drop("created_at", "position")
     differs = ~F.col("_has_prev")
     for a in attributes:
         differs = differs | ~F.col(a).eqNullSafe(F.col(f"prev_{a}"))
@@ -231,5 +231,12 @@ def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     following = ranked.select("customer_id", (F.col("place") - 1).alias("place"),
                               F.col("timestamp").alias("valid_to"))
     return (ranked.join(first, "customer_id").join(following, ["customer_id", "place"], "left")
-            .select("customer_id", (F.col("place") - F.col("first") + 1).alias("version"), *attributes,
-                    F.col("timestamp").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
+            .select("customer_id", (F.col("place") - F.col("first") + 1).alias("version"), *attributes, *ARRIVAL, "valid_to"))
+
+
+def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer with the time it was valid."""
+    attributes = [a for a, _ in CUSTOMER.attributes]
+    return customer_versions(load_messages(spark, folder)).select(
+        "customer_id", "version", *attributes, F.col("timestamp").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))

@@ -17,11 +17,11 @@ from ..functions.dates import cast_iso_date_or_fail, is_valid_iso_date
 from ..functions.messages import decode_messages, message_validity
 from ..functions.numbers import to_decimal
 from ..model import CUSTOMER
-from ..operators.sequence import with_previous, with_prior_max
-from ..plans.topic import ARRIVAL, dimension_rows, record_where
+from ..operators.sequence import as_of, with_previous, with_prior_max
+from ..plans.topic import ARRIVAL, customer_versions, dimension_rows, load_messages, record_where
 from ..sinks.tables import UpsertTable, path_exists
 from ..sources.topic import folder_source, topic_stream
-from ..workspace import new_folder
+from ..workspace import materialize, new_folder
 
 
 def _run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols: list[str],
@@ -168,6 +168,20 @@ def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch")
 
 
+def sales_as_of_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact with its customer's country and pet type as they were when it arrived, and as they are now."""
+    out = _dedup_append(spark, folder, "facts", lambda records: fact_rows(decode_messages(records), "timestamp"))
+    facts = spark.read.parquet(out).select(*ARRIVAL, "customer_id", "total_price")
+    versions = materialize(customer_versions(load_messages(spark, folder)), "versions")
+    then = versions.select("customer_id", "version", "country", "pet_type")
+    now = versions.where(F.col("valid_to").isNull()).select(
+        "customer_id", F.col("country").alias("current_country"), F.col("pet_type").alias("current_pet_type"))
+    return (as_of(facts, versions, "customer_id", ARRIVAL, "version")
+            .join(then, ["customer_id", "version"], "left").join(now, "customer_id", "left")
+            .select("partition", "offset", "customer_id", "version", "country", "pet_type", "current_country",
+                    "current_pet_type", "total_price"))
+
+
 def _day_sums(records: DataFrame) -> DataFrame:
     m = decode_messages(records).where(is_valid_iso_date("sale_date_sql"))
     return m.groupBy(F.to_date("sale_date_sql").alias("sale_date")).agg(
