@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -31,8 +32,12 @@ from .batches import keyed_text, map_batches, slices
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_PAIR = 1 << 62
+# The same in the forest, whose keys have 32 bits: a rank times the width of a word, and a place in it.
+NO_KEY = 2 ** 31 - 1
 # A worker remembers the ids of about twice so many words.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 250_000
+# Longer words, such as passages of scripts without spaces, are merged anew each time.
+REMEMBERED_LENGTH = 64
 # Words up to the largest width, in bytes, are merged together, so many at a time.
 FOREST_WIDTHS, FOREST_WORDS = (2, 4, 8, 16, 32, 64), 16_384
 
@@ -48,6 +53,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _split(part: str) -> list[str] | None:
+    """The words of a part of a text, or None where its white space could belong to a longer run."""
+    if part[:1] == " ":
+        return WORDS.findall(part[1:])
+    return WORDS.findall(" " + part) if part and not part[0].isspace() else None
+
+
 class PairTree:
     """Minimum tree over the merge ranks of a word's adjacent pairs."""
 
@@ -81,22 +93,27 @@ class PairForest:
         order = np.argsort(codes)
         self.codes = np.append(codes[order], np.int64(NO_PAIR))
         self.ranks = np.append(np.array(list(rank.values()), np.int64)[order], 0)
-        self.merged, self.byte_ids = np.array(merged + [0], np.int64), np.array(byte_ids, np.int64)
+        self.merged, self.byte_ids = np.array(merged + [0], np.int32), np.array(byte_ids, np.int32)
+        # Ranks of all pairs of bytes, which every word starts with.
+        left, right = np.divmod(np.arange(1 << 16), 256)
+        self.first = self.keys(self.byte_ids[left], self.byte_ids[right], 0, 1)
 
     def keys(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
-        code = (left + 1) * self.span + right + 1
+        code = (left.astype(np.int64) + 1) * self.span + right + 1
         at = np.searchsorted(self.codes, code)
-        return np.where(self.codes[at] == code, self.ranks[at] * width + place, NO_PAIR)
+        return np.where(self.codes[at] == code, self.ranks[at] * width + place, NO_KEY).astype(np.int32)
 
     def merge(self, words: list[bytes], sizes: np.ndarray, width: int) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit; no word is longer than ``width``, a power of two."""
         m = len(words)
         raw = np.array(words, f"S{width}").view(np.uint8).reshape(m, width)
         places = np.arange(width)
-        ids = np.full((m, width + 1), -1, np.int64)  # the last column stands for "no neighbour"
+        ids = np.full((m, width + 1), -1, np.int32)  # the last column stands for "no neighbour"
         ids[:, :width] = np.where(places < sizes[:, None], self.byte_ids[raw], -1)
-        tree = np.full((m, 2 * width), NO_PAIR, np.int64)
-        tree[:, width:] = self.keys(ids[:, :-1], ids[:, 1:], places, width)
+        tree = np.full((m, 2 * width), NO_KEY, np.int32)
+        rank = self.first[raw[:, :-1].astype(np.int32) * 256 + raw[:, 1:]]
+        paired = (places[1:] < sizes[:, None]) & (rank != NO_KEY)
+        tree[:, width:-1] = np.where(paired, rank * width + places[:-1], NO_KEY)
         level = width // 2
         while level:
             tree[:, level:2 * level] = np.minimum(tree[:, 2 * level:4 * level:2],
@@ -106,7 +123,7 @@ class PairForest:
         before = np.tile(np.append(places - 1, width), (m, 1))
         after[np.arange(m), sizes - 1] = before[:, 0] = width
         ids_, tree_, after_, before_ = ids.ravel(), tree.ravel(), after.ravel(), before.ravel()
-        live = np.flatnonzero(tree[:, 1] != NO_PAIR)
+        live = np.flatnonzero(tree[:, 1] != NO_KEY)
         while len(live):
             row, top = live * (width + 1), live * 2 * width
             which, i = np.divmod(tree_[top + 1], width)
@@ -116,7 +133,7 @@ class PairForest:
             ids_[row + i], ids_[row + j] = new, -1
             after_[row + i], before_[row + k] = k, i
             h = before_[row + i]
-            tree_[top + width + j] = NO_PAIR
+            tree_[top + width + j] = NO_KEY
             tree_[top + width + i] = self.keys(new, ids_[row + k], i, width)
             first = h == width
             h = np.where(first, i, h)
@@ -127,7 +144,7 @@ class PairForest:
                 changed = [c >> 1 for c in changed]
                 for c in changed:
                     tree_[top + c] = np.minimum(tree_[top + 2 * c], tree_[top + 2 * c + 1])
-            live = live[tree_[top + 1] != NO_PAIR]
+            live = live[tree_[top + 1] != NO_KEY]
         kept = ids[:, :width] >= 0
         flat = ids[:, :width][kept].astype("<u4").tobytes()
         ends = np.cumsum(kept.sum(1)) * 4
@@ -207,47 +224,64 @@ class Encoder:
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts as little-endian unsigned 32-bit integers."""
-        parts = [self._parts(t) for t in texts]
-        missing = set(filterfalse(self.known.__contains__, chain.from_iterable(parts)))
-        if missing:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.older, self.known = self.known, {}
-                missing = set(chain.from_iterable(parts))
-            again = missing & self.older.keys()
-            self.known.update((p, self.older[p]) for p in again)
-            self._remember(missing - again)
-        known, found = self.known.__getitem__, []
-        for text, own in zip(texts, parts, strict=True):
-            try:
-                found.append(b"".join(map(known, own)))
-            except TypeError:  # a part that depends on its neighbours
-                words = WORDS.findall(text)
-                ids = self.learn(set(words))
-                found.append(b"".join([ids[w] for w in words]))
+        """Ids of whole texts as little-endian unsigned 32-bit integers.
+
+        Texts are cut before every space, and Arrow finds the distinct parts, so Python
+        looks at each part once however often it occurs.  The first part of a text has no
+        space before it, which it shows by starting with one.
+        """
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        first = split.offsets.to_numpy()[:-1]
+        found = split.flatten().dictionary_encode()
+        parts, at = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy().astype(np.int64)
+        at[first], parts = len(parts) + np.arange(len(texts)), parts + [" " + parts[i] for i in at[first].tolist()]
+        ids = self._ids(parts)
+        unclear = np.fromiter((i is None for i in ids), bool, len(ids))
+        sizes = np.fromiter((len(i or b"") // 4 for i in ids), np.int64, len(ids))
+        flat = np.frombuffer(b"".join(filter(None, ids)), "<u4")
+        count = sizes[at]
+        place = np.repeat((np.cumsum(sizes) - sizes)[at] - np.cumsum(count) + count, count)
+        data = flat[place + np.arange(len(place))].tobytes()
+        ends = (np.add.reduceat(count, first).cumsum() * 4).tolist() if texts else []
+        encoded = [data[s:e] for s, e in zip([0, *ends], ends, strict=False)]
+        again = np.logical_or.reduceat(unclear[at], first) if texts else []
+        for i, text in enumerate(texts):
+            if self.split_special and any(s in text for s in self.special):
+                pieces = self.split_special.split(text)
+                encoded[i] = b"".join(self._whole(p) if p not in self.special else
+                                      np.array([self.special[p]], "<u4").tobytes() for p in pieces)
+            elif again[i]:
+                encoded[i] = self._whole(text)
+        return encoded
+
+    def _whole(self, text: str) -> bytes:
+        """Ids of a text whose parts depend on their neighbours, split as a whole."""
+        words = WORDS.findall(text)
+        names = list(set(words))
+        ids = dict(zip(names, self._word_ids(names), strict=True))
+        return b"".join([ids[w] for w in words])
+
+    def _ids(self, parts: list[str]) -> list[bytes | None]:
+        """Each part's ids; None where white space could belong to a longer run."""
+        # A part of letters is one word; most are.
+        words = [" " + p if p.isalpha() else _split(p) for p in parts]
+        names = list(set(chain.from_iterable((w,) if type(w) is str else w or () for w in words)))
+        ids = dict(zip(names, self._word_ids(names), strict=True))
+        return [ids[w] if type(w) is str else None if w is None else b"".join([ids[x] for x in w]) for w in words]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of the split pattern, those met before from memory."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        missing = list(filterfalse(known.__contains__, words))
+        again = {w: older[w] for w in missing if w in older}
+        known.update(again)
+        new = self.learn({w for w in missing if w not in again})
+        found = [known[w] if w in known else new[w] for w in words]
+        known.update((w, i) for w, i in new.items() if len(w) <= REMEMBERED_LENGTH)
         return found
 
-    def _parts(self, text: str) -> list[str]:
-        """The text cut before every space; a part without its space starts with one instead."""
-        if self.split_special and any(s in text for s in self.special):
-            return [" " + part for part in self.split_special.split(text)]
-        first, *rest = text.split(" ")
-        return [" " + first, *rest]
-
-    def _remember(self, parts: set[str]) -> None:
-        split = {}
-        for part in parts:
-            if part[:1] == " ":
-                split[part] = [part[1:]] if part[1:] in self.special else WORDS.findall(part[1:])
-            elif part[:1].isspace() or not part:
-                self.known[part] = None  # white space after a space can belong to a longer run
-            else:
-                split[part] = WORDS.findall(" " + part)
-        ids = self.learn(set(chain.from_iterable(split.values())) - self.special.keys())
-        ids |= {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
-        self.known.update((p, ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]))
-                          for p, words in split.items())
-
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(
