@@ -40,8 +40,7 @@ PRINTS = ("bucket int, settled boolean, ids array<long>, checks array<int>, plac
           "anchors array<int>, prints array<long>")
 PIECES = ("bucket int, settled boolean, ids array<long>, checks array<int>, places array<int>, windows array<int>, "
           "bytes binary")
-MARKS = "id long, check int, marks array<long>"
-MARK_FIELDS = pa.schema([("id", pa.int64()), ("check", pa.int32()), ("marks", pa.list_(pa.int64()))])
+MARKS = "id long, check int, mark long"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -154,8 +153,8 @@ def _send_prints(documents: DataFrame, length: int, buckets: int) -> DataFrame:
 
 
 def _marks(ids: np.ndarray, checks: np.ndarray, marks: np.ndarray) -> pa.Table:
-    columns = _by_group([ids, checks], {"marks": marks}, MARK_FIELDS)
-    return pa.Table.from_arrays([columns[f.name] for f in MARK_FIELDS], schema=MARK_FIELDS)
+    order = np.lexsort((marks, checks, ids))  # stored in this order, they take little room
+    return pa.table({"id": ids[order], "check": checks[order], "mark": marks[order]})
 
 
 def _compare_prints(sent: DataFrame, crowd: int) -> DataFrame:
@@ -251,7 +250,7 @@ def _compare_bytes(sent: DataFrame, length: int) -> DataFrame:
 
 
 def _per_text(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("id", "check").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    return marks.groupBy("id", "check").agg(F.collect_list("mark").alias("marks"))
 
 
 def _cut(documents: DataFrame, length: int) -> DataFrame:
@@ -301,9 +300,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, id_col: str = "doc_id
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     marks = materialize(_compare_prints(_send_prints(texts, length, buckets), crowd), "passage-marks")
-    asks = F.filter("marks", lambda m: m.bitwiseAND(COMPARE_ALONE) >= COMPARE)
-    asked = _per_text(marks.withColumn("marks", asks).where(F.size("marks") > 0))
-    windows = materialize(_compare_bytes(_send_bytes(texts.join(asked, ["id", "check"]), length, buckets), length),
-                          "passage-windows")
-    settled = marks.withColumn("marks", F.filter("marks", lambda m: m.bitwiseAND(COMPARE_ALONE) < COMPARE)).where(F.size("marks") > 0)
+    asks = F.col("mark").bitwiseAND(COMPARE_ALONE) >= COMPARE
+    asked = texts.join(_per_text(marks.where(asks)), ["id", "check"])
+    windows = materialize(_compare_bytes(_send_bytes(asked, length, buckets), length), "passage-windows")
+    settled = marks.where(~asks)
     return _cut(texts.join(_per_text(settled.unionByName(windows)), ["id", "check"], "left"), length)

@@ -29,11 +29,15 @@ class Suffixes:
         # Multiplied up to the same power of the base wherever the bytes stand.
         return (self.sums[at + length] - self.sums[at]) * self.powers[len(self.data) - at]
 
+    def hashes(self, at: np.ndarray) -> np.ndarray:
+        return self._hash(at, self.length)
+
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many of the next ``length`` bytes agree, by binary search over the hashes."""
-        found = np.zeros(len(a), np.int64)
+        equal = self.hashes(a) == self.hashes(b)
+        found = np.where(equal, self.length, 0)
         step = 1 << (self.length.bit_length() - 1)
-        while step:
+        while step and not equal.all():
             fits = np.flatnonzero(found + step <= self.length)
             at_a, at_b = a[fits] + found[fits], b[fits] + found[fits]
             found[fits[self._hash(at_a, step) == self._hash(at_b, step)]] += step
@@ -96,19 +100,20 @@ def _ordered(words: list[np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, b
 def held_earlier(data: np.ndarray, at: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` bytes (8 or more) at each position also stand at one with a smaller owner."""
     found = np.zeros(len(at), bool)
-    heads = head(data, at)
-    order = np.argsort(heads, kind="stable")
-    heads = heads[order]
-    first = np.flatnonzero(np.r_[True, heads[1:] != heads[:-1]]) if len(at) else np.zeros(0, np.int64)
-    if not first.size:
+    if not len(at):
         return found
-    # Positions whose first bytes occur with one owner only need no comparison.
+    suffixes = Suffixes(data, length)
+    # Equal strings have equal hashes, so one whose hash has a single owner needs no sorting.
+    hashes = suffixes.hashes(at)
+    order = np.argsort(hashes)
+    first = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
     several = np.minimum.reduceat(owners[order], first) < np.maximum.reduceat(owners[order], first)
-    kept = np.repeat(several, np.diff(np.r_[first, len(at)]))
-    order, heads = order[kept], heads[kept]
+    order = order[np.repeat(several, np.diff(np.r_[first, len(at)]))]
     if not order.size:
         return found
-    suffixes = Suffixes(data, length)
+    heads = head(data, at[order])
+    by_head = np.argsort(heads, kind="stable")
+    order, heads = order[by_head], heads[by_head]
     order = order[suffixes.sort(at[order], heads)]
     equal, right = _ordered(suffixes.words(at[order]), heads)
     if not right:  # a collision
