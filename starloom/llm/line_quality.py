@@ -9,7 +9,8 @@ a text is not taken for boilerplate because it was stored many times.
 
 Near copies are told from pages around one menu by their words.  Of all short
 passages of a document the smallest and the largest hash are kept; an edit rarely
-changes both, while pages with text of their own mostly differ in both.
+changes both, while pages with text of their own mostly differ in both.  Pages with
+next to no text of their own are told apart by the shared lines: they hold them all.
 
 Everything is DataFrame functions.  A document's lines are shuffled as 64-bit
 hashes, never as text, and are counted before the shuffle where a line is common.
@@ -102,6 +103,23 @@ def measure(documents: DataFrame, rules: Rules, id_col: str, text_col: str, host
             _line_hash(line, F.col("host")).alias("line"), F.length(_normalised(line)).alias("chars")))).alias("lines"))
 
 
+def _copies(similar: DataFrame) -> DataFrame:
+    """(high, copied, around_menu): the groups of documents with little text of their own.
+
+    ``around_menu`` tells pages around one menu from edited copies of one text: a page
+    holds every line that most of its group share, while an edit takes one of them away.
+    """
+    sizes = similar.groupBy("high").agg(F.min("low").alias("copied"), F.countDistinct("text_key").alias("texts"))
+    lines = (similar.select("high", "text_key", F.explode("shared.line").alias("line")).groupBy("high", "line")
+             .agg(F.countDistinct("text_key").alias("holders")).join(sizes, "high")
+             .where(2 * F.col("holders") > F.col("texts")).groupBy("high").agg(F.collect_set("line").alias("menu")))
+    # A group has no more such lines than twice what one of its documents holds.
+    complete = similar.join(lines, "high").where(F.size(F.array_except("menu", "shared.line")) == 0)
+    whole = complete.groupBy("high").agg(F.countDistinct("text_key").alias("whole"))
+    return sizes.join(whole, "high", "left").select(
+        "high", "copied", F.coalesce(2 * F.col("whole") > F.col("texts"), F.lit(False)).alias("around_menu"))
+
+
 def _common_lines(measured: DataFrame, rules: Rules) -> DataFrame:
     """(row_key, lost): the boilerplate lines of every document that has any."""
     hosts = measured.groupBy("host_key").agg(F.countDistinct("text_key").alias("texts"))
@@ -117,9 +135,10 @@ def _common_lines(measured: DataFrame, rules: Rules) -> DataFrame:
     held = materialize(shared.join(measured.select(
         "row_key", "text_key", "low", "high", _chars("lines").alias("chars")), "row_key"), "shared-lines")
     own = F.col("chars") - _chars("shared") >= rules.own_share * F.col("chars")
-    groups = held.where(~own).groupBy("high").agg(F.min("low").alias("copied"))
+    groups = _copies(held.where(~own))
     counted = held.join(groups, "high", "left").select(
-        F.when(own, F.col("text_key")).otherwise(F.col("copied")).alias("text"), F.explode("shared").alias("l"))
+        F.when(own | F.col("around_menu"), F.col("text_key")).otherwise(F.col("copied")).alias("text"),
+        F.explode("shared").alias("l"))
     common = (counted.groupBy("l.line").agg(F.countDistinct("text").alias("documents"), F.min("l.limit").alias("limit"))
               .where(F.col("documents") > F.col("limit")).select("line"))
     return (held.select("row_key", F.explode("shared").alias("l")).select("row_key", "l.line", "l.chars").join(common, "line")
