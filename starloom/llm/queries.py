@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate for a credential in the documents, with the forest's verdict."""
     documents = read_documents(spark, folder)
-    forest = secret_scan.fit(secret_scan.likely_findings(documents))
+    forest = secret_scan.fit(secret_scan.findings_for(documents))
     return secret_scan.scan(documents, forest).withColumnRenamed("id", "doc_id")
 
 

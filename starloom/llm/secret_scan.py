@@ -8,26 +8,29 @@ before it.  The forest is fitted on labelled findings and then written out as a
 column expression, so the scan is a single pass without any shuffle.
 
 Labelled findings are a table of (secret, before, label).  Where no reviewed
-table is at hand, :func:`likely_findings` labels a bounded sample of the
-documents' own candidates: values assigned to a credential's name are secrets, all
-others are not.
+table is at hand, two sources replace it (:func:`findings_for`).  :func:`likely_findings`
+labels a bounded sample of the documents' own candidates: values assigned to a
+credential's name are secrets, all others are not.  A corpus may hold keys of one form
+only, so :func:`invented_findings` adds made-up keys, passwords, hashes, ids and paths of
+many lengths and alphabets, each in several places.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Callable
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import materialize
 from .batches import free_name
 from .trees import Node, read_tree, tree_column
 
-KEY = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,128}[0-9])[A-Za-z0-9+/_\-]{16,}"
+KEY = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}"
        r"(?:={1,2}(?![A-Za-z0-9+/_=\-\"'`$]))?")
 # Names whose values are secrets whatever they look like; "author" and "tokenizer" are none.
 NAME = (r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|api.?key|access.?key|private.?key|secret.?key"
@@ -40,7 +43,7 @@ ASSIGNED_VALUE = (
     r"|(?<=" + NAME + r"[ \t]{0,4}=[ \t]{0,4})" + NO_VALUE + r"[^\s\"'`&]*[^\s\"'`&,;.)\]}>]"
     r"|(?<=(?:^|\n)[ \t\-]{0,16}[\w.\-]{0,24}" + NAME + r":[ \t]{1,4})" + NO_VALUE + r"[^\s\"'`]+(?=[ \t\r]*(?:\n|\z|#)))")
 CANDIDATE = ASSIGNED_VALUE + "|" + KEY
-CREDENTIAL = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth|bearer)"
+CREDENTIAL = r"(?i)(token|secret|passw|passphrase|pwd|credential|api.?key|access.?key|private.?key|auth|bearer)"
 DIGEST = r"(?i)(sha|md5|commit|checksum|digest|etag|uuid|revision|integrity)"
 ASSIGNED = r"[=:]\s*[\"'`]?$"
 CREDENTIAL_ASSIGNMENT = NAME + r"\s*[=:]\s*[\"'`]?$|" + CREDENTIAL + r"[A-Za-z_\-]*\s*[=:]\s*[\"'`]$"
@@ -54,8 +57,19 @@ MARK = "\x01"
 LONG_SECRET = 16
 # Findings that the forest is fitted on: at most about so many secrets, and so many others.
 SAMPLE_SECRETS, SAMPLE_FINDINGS = 10_000, 20_000
-TREES, DEPTH = 20, 5
-FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "credential", "digest", "assigned", "named")
+TREES, DEPTH = 20, 7
+FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "hexadecimal", "prefixed", "path", "credential",
+            "digest", "assigned")
+# What the keys of large services begin with.
+KEY_PREFIX = r"^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|sk[_\-]|pk_live_|rk_live_|xox[abprs]-|npm_|eyJ)"
+# Places and values of invented findings; all values are made up from the rules below.
+NAMES = ("token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "access_key", "SECRET_ACCESS_KEY", "auth_token",
+         "client_secret", "private_key", "credential", "API_TOKEN", "DB_PASSWORD")
+ASSIGNMENTS = ("{}=", "{} = \"", "{}: ", "\"{}\": \"", "export {}='", "?{}=", "&{}=", "set {} = \"")
+BEARERS = ("Authorization: Bearer ", "-H \"Authorization: Bearer ", "auth bearer ", "Authorization: token ")
+DIGESTS = ("commit ", "see commit ", "sha1: ", "sha256:", "md5: ", "checksum = \"", "etag: \"", "revision = \"", "digest=",
+           "\"integrity\": \"", "uuid: ", "reverted in ", "merge of ", "")
+PLACES = ("order ", "ref: ", "call ", "card ", "id = \"", "id=", "see ", "request ", "https://www.", "src=\"/", "in /", "the ", "")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -87,9 +101,10 @@ def _features(found: Column) -> Column:
     changes = F.length(F.regexp_replace(secret, r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])", " ")) - size
     values = (size, changes / size, without("[0-9]") / size, without("[A-Z]") / size,
               without("(?i)" + "|".join(DICTIONARY)) / size,
+              secret.rlike(r"^(?:[0-9a-f]+|[0-9A-F]+|[0-9a-f]{8}(?:-[0-9a-f]+)+)$").cast("double"),
+              secret.rlike(KEY_PREFIX).cast("double"),
               (before.rlike(r"[/\\.]$") | secret.rlike("/.*/")).cast("double"), before.rlike(CREDENTIAL).cast("double"),
-              before.rlike(DIGEST).cast("double"), before.rlike(ASSIGNED).cast("double"),
-              before.rlike(CREDENTIAL_ASSIGNMENT).cast("double"))
+              before.rlike(DIGEST).cast("double"), before.rlike(ASSIGNED).cast("double"))
     return F.struct(*[F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in zip(FEATURES, values, strict=True)])
 
 
@@ -109,6 +124,53 @@ def likely_findings(documents: DataFrame, text_col: str = "text", limit: int = S
     return found.where(F.pmod(F.xxhash64("secret", "before"), one_in) == 0)
 
 
+def invented_findings(spark: SparkSession, count: int = 6000, seed: int = 7) -> DataFrame:
+    """Made-up findings, half of them secrets, the same for the same seed."""
+    rng = random.Random(seed)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+
+    def drawn(letters: str, size: int) -> str:
+        return "".join(rng.choices(letters, k=size))
+
+    def hexadecimal() -> str:
+        return drawn(digits + "abcdef", rng.choice((20, 24, 32, 40, 64)))
+
+    def password() -> str:
+        word = drawn("aeiou", 1) + drawn(lower, rng.randrange(3, 9))
+        return rng.choice((word, word.capitalize())) + drawn(digits + "!$#", rng.randrange(5))
+
+    def key() -> str:
+        return drawn(lower + digits + rng.choice(("", upper, upper + "+/_-")), rng.choice((16, 20, 24, 32, 40, 48, 64)))
+
+    def service_key() -> str:
+        return rng.choice(("AKIA" + drawn(upper + digits, 16), "ghp_" + drawn(lower + upper + digits, 36),
+                           "sk_live_" + drawn(lower + upper + digits, 24), "AIza" + drawn(lower + upper + digits, 35)))
+
+    def identifier() -> str:
+        return rng.choice((drawn(digits, rng.randrange(16, 24)), "-".join(drawn(digits + "abcdef", n) for n in (8, 4, 4, 4, 12)),
+                           "-".join(drawn(digits, 4) for _ in range(4))))
+
+    def path() -> str:
+        parts = [rng.choice(DICTIONARY) + rng.choice(("", drawn(digits, 2))) for _ in range(rng.randrange(3, 7))]
+        return rng.choice("/-_").join(parts) + drawn(digits, 2)
+
+    rows = []
+    for i in range(count):
+        assigned = rng.choice(ASSIGNMENTS).format(rng.choice(NAMES))
+        rows.append(rng.choice((
+            (password(), assigned, 1), (key(), assigned, 1), (hexadecimal(), assigned, 1),
+            (rng.choice((key, hexadecimal))(), rng.choice(BEARERS), 1), (service_key(), rng.choice((assigned, *PLACES)), 1))
+            if i % 2 else (
+            (hexadecimal(), rng.choice(DIGESTS), 0), (hexadecimal(), rng.choice(DIGESTS), 0), (key(), rng.choice(DIGESTS), 0),
+            (identifier(), rng.choice(PLACES), 0), (path(), rng.choice(PLACES), 0))))
+    return spark.createDataFrame(rows, "secret string, before string, label int")
+
+
+def findings_for(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """Findings to fit a forest for these documents: likely ones of their own, and invented ones."""
+    return likely_findings(documents, text_col).unionByName(invented_findings(documents.sparkSession))
+
+
 def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Node]:
     """Fit the forest; with labels of one kind only, or none, it is a single leaf.
 
@@ -121,16 +183,25 @@ def fit(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) -> list[Nod
     if rows["label"].nunique() < 2:
         return [Node(value=float(rows["label"].max()) if len(rows) else 0.0)]
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spark.createDataFrame(rows))
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=7).fit(table)
+    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7).fit(table)
     return [read_tree(t._java_obj.rootNode(), share_of_class=1) for t in model.trees]
 
 
+def _probability(features: Column, forest: list[Node]) -> Column:
+    values = [features[name] for name in FEATURES]
+    return sum((tree_column(t, values) for t in forest), F.lit(0.0)) / len(forest)
+
+
+def verdicts(findings: DataFrame, forest: list[Node], least: float = 0.5) -> DataFrame:
+    """``findings`` (secret, before, ...) with ``is_secret``, for comparison with reviewed labels."""
+    described = findings.withColumn("is_secret", _features(F.struct("secret", "before")))
+    return described.withColumn("is_secret", _probability(F.col("is_secret"), forest) >= least)
+
+
 def scored(text: Column, forest: list[Node]) -> Column:
     """Every occurrence of the text's candidates as an array of (secret, probability, before)."""
     def vote(f: Column) -> Column:
-        values = [f["features"][name] for name in FEATURES]
-        total = sum((tree_column(t, values) for t in forest), F.lit(0.0))
-        return F.struct(f["found"]["secret"].alias("secret"), (total / len(forest)).alias("probability"),
+        return F.struct(f["found"]["secret"].alias("secret"), _probability(f["features"], forest).alias("probability"),
                         f["found"]["before"].alias("before"))
 
     described = F.transform(candidates(text), lambda c: F.struct(c.alias("found"), _features(c).alias("features")))
