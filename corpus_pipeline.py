@@ -43,7 +43,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts."""
-    return _recounted(secret_scan.redact(docs, secret_scan.fit(secret_scan.likely_findings(docs))))
+    return _recounted(secret_scan.redact(docs, secret_scan.fit(secret_scan.findings_for(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
