@@ -43,10 +43,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = ("script", "style", "template", "noscript", "title", "textarea", "svg", "object")
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
+# A quote opens a value only after an equals sign; elsewhere it is a stray character of the tag.
+INSIDE = r"(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))*+"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<svg(?=[\s/])" + INSIDE + r"(?<=/)>"
     r"|<(" + "|".join(HIDDEN) + r")(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!][^<>]*\Z", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)(" + INSIDE + r")>|<[a-zA-Z/!][^<>]*\Z", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -70,63 +72,87 @@ class Element:
     tag: str
     parent: int
     depth: int
-    words: tuple[str, ...]
+    attributes: str = ""
+    words: tuple[str, ...] = ()
     texts: list[tuple[int, str]] = field(default_factory=list)
     links: int = 0
     children: list[int] = field(default_factory=list)
 
 
+def _words(attributes: str) -> tuple[str, ...]:
+    return tuple(w.lower() for a in ATTRIBUTE.findall(attributes) for w in ATTRIBUTE_WORD.findall("".join(a))) if attributes else ()
+
+
 def parse(page: str) -> list[Element]:
-    """The page's block elements in order; each holds its own blocks of text, numbered in page order."""
-    found = [Element("body", -1, 0, ())]
-    at, linked, order, buffer = 0, False, 0, []
+    """The page's block elements in order; each holds its own blocks of text, numbered in page order.
+
+    Text directly in the page's body becomes an element ``text`` of its own, with the
+    attributes of the inline elements in it, so that it is judged like any other.
+    """
+    found = [Element("body", -1, 0)]
+    path = [0]  # the open elements, outermost first
+    places: dict[str, list[int]] = {}  # where in the path the open elements of a tag are
+    linked, order, link_chars = False, 0, 0
+    buffer: list[str] = []
+    inline: list[str] = []
 
     def flush() -> None:
-        nonlocal order, buffer
+        nonlocal order, link_chars
         text = " ".join(html.unescape("".join(buffer)).split())
         if text:
-            found[at].texts.append((order, text))
+            holder = found[path[-1]]
+            if len(path) == 1:
+                attributes = " ".join(inline)
+                holder = Element("text", 0, 1, attributes, _words(attributes))
+                found[0].children.append(len(found))
+                found.append(holder)
+            holder.texts.append((order, text))
+            holder.links += link_chars
             order += 1
-        buffer = []
+        link_chars = 0
+        buffer.clear()
+        inline.clear()
 
     def put(text: str) -> None:
+        nonlocal link_chars
         if text:
             buffer.append(text)
-            if linked:
-                found[at].links += len(text)
+            link_chars += len(text) * linked
+
+    def innermost(tags: str) -> int:
+        return max((places[t][-1] for t in tags.split() if places.get(t)), default=0)
 
-    def open_element(tags: set[str]) -> int:
-        i = at
-        while i > 0 and found[i].tag not in tags:
-            i = found[i].parent
-        return i
+    def close(place: int) -> None:
+        while len(path) > place:
+            places[found[path.pop()].tag].pop()
 
     last = 0
     for tag in MARKUP.finditer(page):
         put(page[last:tag.start()])
         last = tag.end()
         name = (tag[3] or "").lower()
-        if name == "a":
-            linked = not tag[2]
-        elif name == "br" or name == "head":
-            buffer.append(" ")
-        elif name in BLOCKS and name != "body":
+        if name in BLOCKS and name != "body":
             flush()
             if tag[2]:
-                closed = open_element({name})
-                if closed > 0:
-                    at = found[closed].parent
+                close(innermost(name) or len(path))
                 linked = False
                 continue
-            ended = open_element(set(ENDS.get(name, "p").split()) | {"table", "ul", "ol", "dl", "button"})
-            if ended > 0 and found[ended].tag in ENDS.get(name, "p").split():
-                at = found[ended].parent
+            ended = innermost(ENDS.get(name, "p"))
+            if ended > innermost("table ul ol dl button"):
+                close(ended)
             if name in VOID:
                 continue
-            words = tuple(w.lower() for a in ATTRIBUTE.findall(tag[4]) for w in ATTRIBUTE_WORD.findall("".join(a))) if tag[4] else ()
-            found.append(Element(name, at, found[at].depth + 1, words))
-            found[at].children.append(len(found) - 1)
-            at = len(found) - 1
+            places.setdefault(name, []).append(len(path))
+            found[path[-1]].children.append(len(found))
+            found.append(Element(name, path[-1], len(path), tag[4], _words(tag[4])))
+            path.append(len(found) - 1)
+            continue
+        if name == "a":
+            linked = not tag[2]
+        elif name == "br" or name == "head":
+            buffer.append(" ")
+        if tag[4] and len(path) == 1:
+            inline.append(tag[4])
     put(page[last:])
     flush()
     return found
@@ -222,11 +248,22 @@ def layout(words: list[str], seed: int) -> str:
     def maybe(*names: str) -> str:
         return "".join(part(n) for n in names if rng.random() < 0.5)
 
-    left, right = start(ARTICLE, True)
+    def loose() -> str:
+        """A notice or links that stand directly in the body."""
+        name = rng.choice(("menu", "notice", "advert", "footer", "share", "header"))
+        named = f' class="{rng.choice(PARTS[name][1].split())}"' if rng.random() < 0.7 else ""
+        if name in ("menu", "share") or not named:
+            return f"<hr><span{named}>" + " ".join(f'<a href="#">{text(1, 3)}</a>' for _ in range(rng.randint(1, 7))) + "</span><hr>"
+        return f"<hr><span{named}>{text(2, 20)}</span><hr>"
+
+    bare = rng.random() < 0.12  # an article without an element around it
+    left, right = ("", "") if bare else start(ARTICLE, True)
     inner = f"<h1 data-keep>{text(2, 12)}</h1>" if rng.random() < 0.8 else ""
     for _ in range(rng.choice((1, 1, 2, 3, 5, 9, 15))):
         draw = rng.random()
-        if draw < 0.8:
+        if bare and draw < 0.4:
+            inner += f"<hr><span data-keep>{text(5, 100)}</span><hr>"
+        elif draw < 0.8:
             inner += f"<p data-keep>{text(1, 100)}</p>"
         elif draw < 0.86:
             inner += f"<h2 data-keep>{text(1, 8)}</h2>"
@@ -237,11 +274,11 @@ def layout(words: list[str], seed: int) -> str:
         if rng.random() < 0.06:
             inner += part(rng.choice(("advert", "share", "sidebar", "notice")))
     body = left + inner + maybe("share") * (rng.random() < 0.3) + (part("comments") if rng.random() < 0.15 else "") + right
-    for _ in range(rng.choice((0, 0, 1, 2))):
+    for _ in range(0 if bare else rng.choice((0, 0, 1, 2))):
         word = rng.choice(("wrapper", "container", "page", "row", "layout", "site"))
         body = f'<div data-keep class="{word}">' + maybe("menu", "advert") + body + maybe("comments", "sidebar") + "</div>"
-    return ("<html><body>" + maybe("notice", "header", "menu", "form", "advert") + body
-            + maybe("comments", "sidebar", "advert", "notice") + (part("footer") if rng.random() < 0.8 else "") + "</body></html>")
+    return ("<html><body>" + loose() * (rng.random() < 0.2) + maybe("notice", "header", "menu", "form", "advert") + body
+            + loose() * (rng.random() < 0.2) + maybe("comments", "sidebar", "advert", "notice") + (part("footer") if rng.random() < 0.8 else "") + "</body></html>")
 
 
 def fit(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> Extractor:
@@ -256,8 +293,7 @@ def fit(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE_PAGES, la
     for seed in range(layouts):
         page = layout(words, seed)
         parsed.append(parse(page))
-        labels.append([1.0] + [float("data-keep" in t[4]) for t in MARKUP.finditer(page)
-                               if t[3] and not t[2] and t[3].lower() in BLOCKS - {"body"}])
+        labels.append([1.0] + [float("data-keep" in e.attributes) for e in parsed[-1][1:]])
     counts: dict[str, list[float]] = {}
     for elements, own in zip(parsed, labels, strict=True):
         for e, label in zip(elements, own, strict=True):
