@@ -63,12 +63,11 @@ def dimension_from_lines(kept: DataFrame, dim: Dimension) -> DataFrame:
     return latest_rows(kept.where(F.col(dim.id_column).isNotNull()), dim.id_column, "seq", values)
 
 
-def write_entity_dimensions(kept: DataFrame, path: str) -> None:
-    """Write the five entity dimensions in one job, partitioned by table name.
+def latest_entities(kept: DataFrame) -> DataFrame:
+    """The rows of the five entity dimensions as (table, key, last), one for each table and id.
 
-    The rows of all five are aligned to one wide schema (the union of their
-    columns, which agree in type), reduced to the last kept line per
-    (table, id) in one aggregation, and written under ``table=<name>``.
+    ``last`` holds the attributes of the last kept line with the id, aligned to one
+    wide schema: the union of the five tables' columns, which agree in type.
     """
     parts = []
     for dim in DIMENSIONS:
@@ -86,8 +85,12 @@ def write_entity_dimensions(kept: DataFrame, path: str) -> None:
                                 for n in names])
         wide = aligned if wide is None else wide.unionByName(aligned)
     values = [n for n in names if n not in ("table", "key", "seq")]
-    last = wide.groupBy("table", "key").agg(F.max_by(F.struct(*values), "seq").alias("_last"))
-    last.select("table", "key", "_last.*").write.mode("errorifexists").partitionBy("table").parquet(path)
+    return wide.groupBy("table", "key").agg(F.max_by(F.struct(*values), "seq").alias("last"))
+
+
+def write_entity_dimensions(kept: DataFrame, path: str) -> None:
+    """Write the five entity dimensions in one job, each under ``table=<name>``."""
+    latest_entities(kept).select("table", "key", "last.*").write.mode("errorifexists").partitionBy("table").parquet(path)
 
 
 def read_entity_dimension(spark: SparkSession, path: str, dim: Dimension) -> DataFrame:
@@ -105,14 +108,14 @@ def date_dimension(date_keys: DataFrame) -> DataFrame:
         F.quarter(d).alias("quarter"), weekday_name(d).alias("day_of_week"))
 
 
-def fact_table(kept: DataFrame) -> DataFrame:
+def fact_table(kept: DataFrame, *others: F.Column) -> DataFrame:
+    """One row for each kept line, numbered in line order; ``others`` are further columns to carry."""
     ranked = global_rank(kept.select(
         "seq", "date_id", "customer_id", "seller_id", "product_id", "store_id", "supplier_id",
         coerce_int("sale_quantity").alias("quantity"),
-        to_decimal(coerce_double("sale_total_price"), 12, 2).alias("total_price")),
+        to_decimal(coerce_double("sale_total_price"), 12, 2).alias("total_price"), *others),
         ["seq"], "sale_id")
-    return ranked.select("sale_id", "date_id", "customer_id", "seller_id", "product_id",
-                         "store_id", "supplier_id", "quantity", "total_price")
+    return ranked.select("sale_id", *[c for c in ranked.columns if c not in ("sale_id", "seq")])
 
 
 @dataclass
