@@ -74,6 +74,19 @@ def test_an_empty_table_and_ids_without_order(spark):
         passages.remove_repeats(spark.createDataFrame([("a", "b")], "doc_id string, text string"))
 
 
+def test_texts_are_exchanged_once(spark, rows):
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = passages.remove_repeats(frame)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in plan
+
+
 def test_suffixes_sort_as_their_bytes_do():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
