@@ -11,6 +11,7 @@ from ..functions.text import norm, strip_ws
 from ..model import BUSINESS_FIELDS
 from ..sources.lines import is_matching_file, matching_lines
 from ..operators.components import connected_components
+from ..operators.ordering import global_rank
 from .ingest import kept_lines, keyed_lines, load_lines
 
 EMAIL_COLUMNS = ["customer_email", "seller_email", "supplier_email"]
@@ -41,20 +42,20 @@ def dq_blank_keys_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of lines with identical business fields, by their earliest line."""
-    ordered = keyed_lines(spark, folder)
-    # NULL equals NULL and differs from '': compare the raw fields, not the
-    # blank-filled ones, so read them from the raw table.
+    """Groups of lines with identical business fields, by their earliest line.
+
+    Lines are compared by the SHA-256 of their fields, each written with its length, so
+    that whole lines are not exchanged.
+    """
+    # NULL equals NULL and differs from '': the raw fields are compared, not the blank-filled ones.
     raw = load_lines(spark, folder).where(is_matching_file("src_file"))
-    fingerprint = F.struct(*[F.col(c) for c in BUSINESS_FIELDS])
-    with_seq = raw.select("src_file", "row_no", fingerprint.alias("fp")).join(
-        ordered.select("src_file", "row_no", "seq"), ["src_file", "row_no"])
-    groups = with_seq.groupBy("fp").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min_by(F.struct("src_file", "row_no"), F.col("seq")).alias("first"))
-    return groups.where(F.col("copies") >= 2).select(
-        F.col("first.src_file").alias("first_src_file"), F.col("first.row_no").alias("first_row_no"),
-        "copies")
+    fields = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in BUSINESS_FIELDS]
+    digest = F.unhex(F.sha2(F.concat(*fields).cast("binary"), 256))
+    ordered = global_rank(raw.select("src_file", "row_no", digest.alias("digest")), ["src_file", "row_no"], "seq")
+    groups = ordered.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min("seq").alias("seq")).where(
+        F.col("copies") >= 2)
+    return ordered.select("src_file", "row_no", "seq").join(groups, "seq").select(
+        F.col("src_file").alias("first_src_file"), F.col("row_no").alias("first_row_no"), "copies")
 
 
 def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

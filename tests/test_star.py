@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from starloom.model import BUSINESS_FIELDS, DIMENSIONS
+from starloom.plans import quality
 from starloom.plans.ingest import keyed_lines
 from starloom.plans.star import build_star, dimension_from_lines, read_entity_dimension
 from starloom.workspace import shared_root
@@ -27,3 +28,8 @@ def test_dimensions_hold_the_last_kept_line_of_each_id(spark, odd):
         wanted = dimension_from_lines(kept, dim).select(found.columns)
         assert found.count() == wanted.count()
         assert found.exceptAll(wanted).isEmpty(), dim.table
+
+
+def test_duplicates_are_found_without_exchanging_whole_lines(spark, small):
+    plan = quality.duplicate_lines(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "digest" in plan and "customer_email" not in plan
