@@ -12,7 +12,8 @@ from ..model import BUSINESS_FIELDS
 from ..sources.lines import is_matching_file, matching_lines
 from ..operators.components import connected_components
 from ..operators.ordering import global_rank
-from .ingest import kept_lines, keyed_lines, load_lines
+from ..workspace import materialize
+from .ingest import kept_lines, keyed_lines, line_keys, load_lines
 
 EMAIL_COLUMNS = ["customer_email", "seller_email", "supplier_email"]
 
@@ -108,15 +109,13 @@ def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of customer ids linked transitively by equal normalised name and postal code."""
-    lines = keyed_lines(spark, folder).where(
-        (F.col("status") == "kept") & (F.col("customer_id") != 0))
-    triple = F.struct(norm("customer_first_name").alias("first"),
-                      norm("customer_last_name").alias("last"),
-                      norm("customer_postal_code").alias("postal"))
-    complete = ((norm("customer_first_name") != "") & (norm("customer_last_name") != "")
-                & (norm("customer_postal_code") != ""))
-    edges = (lines.where(complete).select("customer_id", triple.alias("t")).distinct())
-    ids = lines.select("customer_id").distinct()
+    names = {"first": "customer_first_name", "last": "customer_last_name", "postal": "customer_postal_code"}
+    lines = line_keys(load_lines(spark, folder), dimensions=["customer"],
+                      others=tuple(norm(field).alias(name) for name, field in names.items())).lines
+    people = materialize(lines.where((F.col("status") == "kept") & (F.col("customer_id") != 0))
+                         .select("customer_id", *names).distinct(), "people")
+    edges = people.where(" and ".join(f"{name} != ''" for name in names)).select("customer_id", F.struct(*names).alias("t"))
+    ids = people.select("customer_id").distinct()
     labels = connected_components(ids, edges, "customer_id", "t")
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

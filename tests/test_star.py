@@ -33,3 +33,8 @@ def test_dimensions_hold_the_last_kept_line_of_each_id(spark, odd):
 def test_duplicates_are_found_without_exchanging_whole_lines(spark, small):
     plan = quality.duplicate_lines(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "digest" in plan and "customer_email" not in plan
+
+
+def test_customers_are_grouped_from_one_narrow_table(spark, small):
+    plan = quality.customer_identity_resolution(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_key" not in plan and "customer_email" not in plan
