@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from starloom.plans.ingest import line_facts, with_line_status
+from starloom.sinks.kafka import publish_files
 from starloom.sources.lines import matching_lines
 from starloom.sources.topic import FILES_PER_TRIGGER
 from starloom.streaming import csv_stream, load, monitors
@@ -135,3 +136,9 @@ def test_a_bad_line_ends_its_file_in_later_batches_too(spark, small, tmp_path):
     csv_stream.ingest_batch(own.where(F.col("row_no") > bad.row_no), 1, target)
     assert spark.read.parquet(f"{target}/lines").count() == bad.row_no - 1
     assert spark.read.parquet(f"{target}/rejects").count() == own.count() - bad.row_no + 1
+
+
+def test_published_files_are_compressed_well(spark, tmp_path):
+    records = spark.createDataFrame([(b"k", b"made up for the test", 1)], "key binary, value binary, seq long")
+    publish_files(records, str(tmp_path / "topic"))
+    assert all(p.name.endswith(".zstd.parquet") for p in (tmp_path / "topic").glob("part-*"))
