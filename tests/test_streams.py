@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from starloom.plans.ingest import line_facts, with_line_status
+from starloom.plans.ingest import line_facts, load_lines, with_line_status
 from starloom.sinks.kafka import publish_files
 from starloom.sources.lines import matching_lines
 from starloom.sources.topic import FILES_PER_TRIGGER
@@ -138,6 +138,11 @@ def test_a_bad_line_ends_its_file_in_later_batches_too(spark, small, tmp_path):
     assert spark.read.parquet(f"{target}/rejects").count() == own.count() - bad.row_no + 1
 
 
+def test_keys_of_a_batch_are_looked_up_once(spark, small, tmp_path):
+    numbered = csv_stream.number_batch(load_lines(spark, small), 0, str(tmp_path))
+    assert "natural_key" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_published_files_are_compressed_well(spark, tmp_path):
     records = spark.createDataFrame([(b"k", b"made up for the test", 1)], "key binary, value binary, seq long")
     publish_files(records, str(tmp_path / "topic"))
