@@ -97,6 +97,15 @@ def test_incremental_keys_continue_counters(spark):
     assert out.counters.collect()[0].counter == 12
 
 
+def test_lines_move_once_to_get_the_ids_of_all_dimensions(spark):
+    from starloom.operators.keys import KeySpec, assign_keys
+    df = spark.createDataFrame([(1, "a", "x", "p"), (2, "b", "x", ""), (3, None, "y", "p")], "seq long, a string, b string, c string")
+    out = assign_keys(df, "seq", [KeySpec(c, F.col(c), c == "c", f"{c}_id") for c in "abc"]).lines
+    assert [tuple(r)[4:] for r in out.orderBy("seq").collect()] == [(1, 1, 1), (2, 1, 0), (None, 2, 1)]
+    plan = out.select("seq", "a_id", "b_id", "c_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
+
+
 def test_ingest_counts_match_status(spark):
     folder = str(data_root() / "odd")
     counts = producer.ingest_counts(spark, folder).collect()
