@@ -117,3 +117,21 @@ def test_jdbc_upsert_keeps_stored_stamps(spark, folder):
     assert both.where(F.col("created_at") != F.col("old")).count() == 0
     again = topic.jdbc_upsert(spark, folder)
     assert merged.exceptAll(again).count() == 0
+
+
+def test_many_files_make_few_micro_batches_between_stops(spark, small, tmp_path, monkeypatch):
+    load.read_topic_table(spark, small).repartition(12).write.parquet(f"{tmp_path}/topic_records.parquet")
+    stops = []
+
+    def run_load(spark, source, target, checkpoint, settings=None):
+        stops.append(settings and settings.stop_after_batches)
+        first_run(spark, source, target, checkpoint, settings)
+
+    first_run = load.run_load
+    monkeypatch.setattr(load, "run_load", run_load)
+    monkeypatch.setattr(load, "new_folder", lambda *_: f"{tmp_path}/dims")
+    resumed = load.stream_restart_resume(spark, str(tmp_path), stops=2)
+    assert stops == [1, 2, None]
+    assert len(list(tmp_path.glob("dims/progress/load=*/batch=*"))) == 4
+    assert resumed.count() == load.read_topic_table(spark, small).transform(load.with_validity).transform(
+        load.decode_flagged).where("customer_id IS NOT NULL").select("customer_id").distinct().count()
