@@ -147,3 +147,13 @@ def test_published_files_are_compressed_well(spark, tmp_path):
     records = spark.createDataFrame([(b"k", b"made up for the test", 1)], "key binary, value binary, seq long")
     publish_files(records, str(tmp_path / "topic"))
     assert all(p.name.endswith(".zstd.parquet") for p in (tmp_path / "topic").glob("part-*"))
+
+
+def test_lines_read_before_are_never_broadcast(spark, tmp_path):
+    """Their files are small for millions of lines, so that their size says little about the memory they need."""
+    files = F.lit("MOCK_DATA.csv").alias("src_file")
+    spark.range(1, 50_001).select(files, F.col("id").alias("row_no")).write.parquet(f"{tmp_path}/seen")
+    facts = spark.range(49_999, 50_003).select(files, F.col("id").alias("row_no"))
+    left = csv_stream.unread_lines(facts, spark.read.parquet(f"{tmp_path}/seen"))
+    assert sorted(r.row_no for r in left.collect()) == [50_001, 50_002]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
