@@ -16,7 +16,7 @@ from conftest import data_root
 from starloom.plans.ingest import line_facts, load_lines, with_line_status
 from starloom.sinks.kafka import publish_files
 from starloom.sources.lines import matching_lines
-from starloom.sources.topic import FILES_PER_TRIGGER
+from starloom.sources.topic import FILES_PER_TRIGGER, folder_source
 from starloom.streaming import csv_stream, load, monitors
 
 from test_topic_load import _as_int, _strict
@@ -157,3 +157,14 @@ def test_lines_read_before_are_never_broadcast(spark, tmp_path):
     left = csv_stream.unread_lines(facts, spark.read.parquet(f"{tmp_path}/seen"))
     assert sorted(r.row_no for r in left.collect()) == [50_001, 50_002]
     assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_topic_is_loaded_in_bounded_batches(spark, split_topic, monkeypatch, tmp_path):
+    source = folder_source(spark, split_topic[1])
+    load.run_load(spark, source, f"{tmp_path}/one", f"{tmp_path}/one/_checkpoint")
+    monkeypatch.setattr(load, "BATCH_BYTES", 1)  # less than a file, so that each batch takes one
+    load.run_load(spark, source, f"{tmp_path}/many", f"{tmp_path}/many/_checkpoint")
+    batches = load.load_progress(spark, f"{tmp_path}/many", f"{tmp_path}/many/_checkpoint").select("batch_id").distinct()
+    assert batches.count() == 3
+    one, many = (load.read_dimensions(spark, f"{tmp_path}/{n}", with_stamp=True) for n in ("one", "many"))
+    assert all(_same(one[t], many[t]) for t in one)
